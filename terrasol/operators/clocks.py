@@ -21,7 +21,9 @@ def utc_from_solar(ts_solar, lon) -> F.Column:
 
 def add_site_clocks(df: DataFrame, sites: DataFrame, ts: str = "ts", keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``ts_solar`` and ``ts_local`` to rows keyed by site; rows of unknown sites drop out."""
-    dim = site_dim(sites, "lon", "tz", *keep)
+    had = set(df.columns)
+    wanted = [c for c in ("lon", "tz", *keep) if c not in had]
+    dim = site_dim(sites, *wanted)
     out = df.join(dim, "site_id", "inner")
     out = out.withColumns({"ts_solar": solar_clock(ts, "lon"), "ts_local": wall_clock(ts, "tz")})
-    return out.drop("tz", *[c for c in ("lon",) if c not in keep])
+    return out.drop(*[c for c in ("tz", "lon") if c in wanted and c not in keep])
