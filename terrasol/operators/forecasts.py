@@ -38,17 +38,15 @@ def upsert_table(spark: SparkSession, updates: DataFrame, target: str, keys: lis
     swapped in with a dynamic partition overwrite.  Untouched partitions are never
     read or rewritten.  Applying the same updates twice leaves the same rows.
     """
-    from py4j.protocol import Py4JJavaError  # noqa: F401  (only for the type of failure below)
-
     try:
         existing = spark.read.parquet(target)
     except Exception:
-        updates.write.mode("errorifexists").partitionBy(partition_col).parquet(target)
+        updates.sortWithinPartitions(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(target)
         return spark.read.parquet(target)
     touched = updates.select(partition_col).distinct()
     old = existing.join(touched, partition_col, "left_semi")
     merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*existing.columns))
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+    merged.sortWithinPartitions(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target)
     return spark.read.parquet(target)
