@@ -314,3 +314,12 @@ def standardize_job(spark: SparkSession, base: str) -> DataFrame:
 
 def site_dataset_path(spark: SparkSession) -> str:
     return fresh_dir(spark, "site_dataset")
+
+
+def air_quality_fill_cap_job(spark: SparkSession, base: str) -> DataFrame:
+    """Serving-time air quality: clean rows, then fixed fills and upper caps per column."""
+    from terrasol.operators.impute import fill_and_cap_air_quality
+
+    t = open_tables(spark, base)
+    rows = weather_rows(t).select("site_id", "ts", *AIR_QUALITY_MEASURES)
+    return fill_and_cap_air_quality(rows).select("site_id", "ts", *AIR_QUALITY_MEASURES)

@@ -13,20 +13,17 @@ from terrasol.sources.glucose import parse_glucose_log
 
 OUTPUT_SCHEMA = "log_id long, patient_id string, time timestamp_ntz, window array<double>, slope double, basal double"
 STATE_SCHEMA = "window array<double>, basal double, last_time timestamp_ntz"
-# Idle patients' state is dropped after this long without readings (it never changes emitted rows).
-IDLE_TIMEOUT_MS = 6 * 3600 * 1000
+# State has no timeout: a processing-time timeout keeps an availableNow trigger scheduling empty
+# batches forever, and a patient's state is only twelve values, a basal rate and a time.
 
 
 def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
     if state.exists:
         window, basal, last_time = state.get
         window = list(window)
     else:
         window, basal, last_time = [0.0] * WINDOW_READINGS, DEFAULT_BASAL, None
-    rows = pd.concat(list(batches)).sort_values(["time", "log_id"])
+    rows = pd.concat([b for b in batches if len(b)]).sort_values(["time", "log_id"])
     out = []
     for r in rows.itertuples(index=False):
         t = pd.Timestamp(r.time)
@@ -38,7 +35,6 @@ def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         last_time = t
         out.append((int(r.log_id), key[0], t, list(window), (window[0] - window[-1]) / WINDOW_MINUTES, basal))
     state.update((window, basal, last_time.to_pydatetime() if last_time is not None else None))
-    state.setTimeoutDuration(IDLE_TIMEOUT_MS)
     if out:
         yield pd.DataFrame(out, columns=["log_id", "patient_id", "time", "window", "slope", "basal"])
 
@@ -48,7 +44,7 @@ def run_glucose_state(spark: SparkSession, source: str, schema, out: str, files_
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     readings = parse_glucose_log(stream)
     result = readings.groupBy("patient_id").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
+        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     q = result.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{out}/_chk").trigger(availableNow=True).start(f"{out}/rows")
     q.awaitTermination()
