@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasol.functions.columns import clip
@@ -104,3 +104,32 @@ def feature_drift(tagged: DataFrame, features: list[str], entity: str = "site_id
 
 def clip_ratio(num, den, lo, hi):
     return clip(F.try_divide(num, den), lo, hi)
+
+
+DRIFT_FEATURES = ["temperature_2m", "relative_humidity_2m", "cloud_cover", "wind_speed_10m", "ghi_openmeteo", "aerosol_optical_depth"]
+DRIFT_SERVING_DAYS = 60
+
+
+def feature_drift(rows: DataFrame, features: list[str] = DRIFT_FEATURES, serving_start=None, entity: str = "site_id", ts: str = "ts", serving_days: int = DRIFT_SERVING_DAYS) -> DataFrame:
+    """Distribution of each feature in training rows (before the serving start) and serving rows (from it on).
+
+    ``serving_start`` is one instant for every entity; by default each entity's own
+    last ``serving_days`` days are serving data.  Per (entity, feature, side): count of
+    non-NULL values, mean, sample deviation, min, exact median (lower middle value) and
+    max.  One grouped aggregate over the long form; each group is one entity's history
+    of one feature, bounded by the span of the data, not by the number of entities.
+    """
+    if serving_start is None:
+        start = F.max(ts).over(Window.partitionBy(entity)) - F.expr(f"INTERVAL {int(serving_days)} DAYS")
+    else:
+        start = F.lit(serving_start).cast("timestamp")
+    tagged = rows.select(entity, ts, *features).withColumn("side", F.when(F.col(ts) >= start, "serve").otherwise("train"))
+    long = tagged.unpivot([entity, "side"], features, "feature", "x").filter(F.col("x").isNotNull())
+    return long.groupBy(entity, "feature", "side").agg(
+        F.count("x").alias("n"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"),
+        F.min("x").alias("min"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY x)").alias("median"),
+        F.max("x").alias("max"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from terrasol.operators import features as feat
 from terrasol.operators.align import align_sources, attach_sites, choose_radiation_source
+from terrasol.operators.dims import broadcast_small
 from terrasol.operators.clocks import add_site_clocks, utc_from_solar
 from terrasol.operators.geometry import add_clear_sky, add_clearness, add_solar_geometry
 from terrasol.operators.impute import climatology_impute
@@ -288,7 +289,7 @@ def embargo_split_job(spark: SparkSession, base: str) -> DataFrame:
 def fraction_split_job(spark: SparkSession, base: str) -> DataFrame:
     t = open_tables(spark, base)
     plants = t.sites.filter(F.col("panels").isNotNull()).select("site_id")
-    rows = weather_rows(t).join(F.broadcast(plants), "site_id", "left_semi")
+    rows = weather_rows(t).join(broadcast_small(plants), "site_id", "left_semi")
     return fraction_split(rows).select("site_id", "ts", "split")
 
 
@@ -323,3 +324,27 @@ def air_quality_fill_cap_job(spark: SparkSession, base: str) -> DataFrame:
     t = open_tables(spark, base)
     rows = weather_rows(t).select("site_id", "ts", *AIR_QUALITY_MEASURES)
     return fill_and_cap_air_quality(rows).select("site_id", "ts", *AIR_QUALITY_MEASURES)
+
+
+def feature_drift_job(spark: SparkSession, base: str, serving_start=None) -> DataFrame:
+    """Training against serving distributions of six weather features per site (default: each site's last 60 days serve)."""
+    from terrasol.operators.quality import feature_drift
+
+    t = open_tables(spark, base)
+    return feature_drift(weather_rows(t), serving_start=serving_start).select(
+        "site_id", "feature", "side", "n", "mean", "std", "min", "median", "max"
+    )
+
+
+def plant_weather_rows(t: Tables) -> DataFrame:
+    """Clean hourly weather of plant sites only (sites with panels)."""
+    plants = t.sites.filter(F.col("panels").isNotNull()).select("site_id")
+    return weather_rows(t).join(broadcast_small(plants), "site_id", "left_semi")
+
+
+def sequence_windows_job(spark: SparkSession, base: str, features: list[str] | None = None) -> DataFrame:
+    """48-row input blocks and the next 24 GHI targets for every plant site."""
+    from terrasol.operators.sequences import SEQUENCE_FEATURES, sequence_windows
+
+    t = open_tables(spark, base)
+    return sequence_windows(plant_weather_rows(t), features or SEQUENCE_FEATURES).select("site_id", "ts", "x", "y")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasol.functions.columns import round_half_up
+from terrasol.operators.dims import broadcast_small
 from terrasol.operators.forecasts import upsert_table
 from terrasol.operators.sensors import READINGS_PER_HOUR, ROLLUP_COLUMNS
 from terrasol.sources.sensors import RAW_COLUMNS, decode_sensor_frames
@@ -15,7 +16,7 @@ from terrasol.sources.sensors import RAW_COLUMNS, decode_sensor_frames
 
 def _hourly_from_stream(stream: DataFrame, zones: DataFrame, lateness: str) -> DataFrame:
     """Decoded valid readings keyed by device and the UTC instant their local hour ends (the event time)."""
-    dec = decode_sensor_frames(stream).filter(F.col("crc_valid") == 1).join(F.broadcast(zones), "device_id")
+    dec = decode_sensor_frames(stream).filter(F.col("crc_valid") == 1).join(broadcast_small(zones), "device_id")
     local_start = F.date_trunc("hour", F.from_utc_timestamp("ts", F.col("tz")))
     end_local = local_start + F.expr("INTERVAL 1 HOUR")
     rows = dec.withColumns(
