@@ -338,3 +338,46 @@ def champion_refit(spark: SparkSession, base: str) -> DataFrame:
 
 def champion_refit_job(spark: SparkSession, base: str) -> DataFrame:
     return champion_refit(spark, base)
+
+
+# ---------------------------------------------------------------- multi-horizon
+
+
+def multi_horizon_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the direct 24-lead forecaster on the train samples of every plant site; forecast the test samples.
+
+    Samples take the split of their own ts from the 70/15/15 row-position split of
+    each plant's hourly series.  The model and the input scalers are saved.
+    """
+    import json
+
+    from terrasol.ml import horizon as hz
+    from terrasol.operators.sequences import SEQUENCE_FEATURES, sequence_windows
+    from terrasol.operators.splits import fraction_split
+    from terrasol.plans.common import write_and_reload
+    from terrasol.plans.irradiance import plant_weather_rows
+    from terrasol.session import fresh_dir
+
+    t = open_tables(spark, base)
+    weather = plant_weather_rows(t)
+    splits = fraction_split(weather.select("site_id", "ts")).select("site_id", "ts", "split")
+    samples = sequence_windows(weather, SEQUENCE_FEATURES).join(splits, ["site_id", "ts"], "inner")
+    cols = hz.input_columns(SEQUENCE_FEATURES)
+    rows = write_and_reload(spark, hz.lead_rows(samples, SEQUENCE_FEATURES, SEQUENCE_FEATURES.index("ghi_openmeteo")), "horizon_rows")
+    train = rows.filter(F.col("split") == "train")
+    test = rows.filter(F.col("split") == "test")
+    schema = "site_id string, ts timestamp, lead int, predicted_ghi double, actual_ghi double"
+    if _empty(train) or _empty(test):
+        return spark.createDataFrame([], schema) if _empty(test) else test.select(
+            "site_id", "ts", "lead", F.lit(None).cast("double").alias("predicted_ghi"), "actual_ghi"
+        )
+    scalers = hz.fit_scalers(train, cols)
+    model = hz.fit(hz.scale(train, scalers), cols)
+    out = fresh_dir(spark, "horizon_model")
+    model.write().save(f"{out}/model")
+    spark.createDataFrame([(json.dumps({"features": cols, "scalers": scalers}),)], "meta string").coalesce(1).write.text(f"{out}/scalers.json")
+    return hz.forecast(model, hz.scale(test, scalers)).select("site_id", "ts", "lead", "predicted_ghi", "actual_ghi")
+
+
+def multi_horizon_forecast_job(spark: SparkSession, base: str) -> DataFrame:
+    return multi_horizon_forecast(spark, base)
