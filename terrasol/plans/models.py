@@ -381,3 +381,104 @@ def multi_horizon_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def multi_horizon_forecast_job(spark: SparkSession, base: str) -> DataFrame:
     return multi_horizon_forecast(spark, base)
+
+
+# ---------------------------------------------------------------- batch scoring
+
+WARMUP_ROWS = 168
+SCORING_DAYS_BACK = 60
+SCORING_DAYS_AHEAD = 6
+
+
+def serving_frame(t, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Dataset features of every site over [start, end] on the solar clock, from weather alone.
+
+    Weather and air quality are put on the rounded solar hour as for the training
+    dataset, the 168 hours before ``start`` are read as warm-up for lags and rolling
+    windows, and only rows inside the range are returned.
+    """
+    from terrasol.operators import features as feat
+    from terrasol.operators.align import _earliest_per_hour
+    from terrasol.operators.impute import climatology_impute
+    from terrasol.plans.irradiance import SITE_GEOMETRY_COLUMNS, weather_with_clocks, with_geometry
+    from terrasol.sources.weather import AIR_QUALITY_MEASURES, WEATHER_MEASURES
+
+    lo = F.lit(start - dt.timedelta(hours=WARMUP_ROWS)).cast("timestamp_ntz")
+    hi = F.lit(end).cast("timestamp_ntz")
+    wx = weather_with_clocks(t).filter((F.col("ts_solar") >= lo) & (F.col("ts_solar") <= hi + F.expr("INTERVAL 1 HOUR")))
+    wx = climatology_impute(wx)
+    wx = feat.add_days_since_rain(wx)
+    wx = feat.add_group_departure(wx, "temperature_2m", "ts_solar", "temp_anomaly")
+    base = [*WEATHER_MEASURES, "is_day", "aerosol_data_real", "days_since_rain", "temp_anomaly"]
+    hourly = _earliest_per_hour(wx.withColumnRenamed("ts", "weather_ts"), "ts_solar", ["weather_ts", *base]).drop("orig")
+    air = _earliest_per_hour(wx, "ts_solar", AIR_QUALITY_MEASURES).drop("orig")
+    out = with_geometry(hourly.join(air, ["site_id", "ts"], "left"), t.sites)
+    out = feat.add_calendar_features(out, "ts")
+    out = feat.add_lag_and_rolling_features(out)
+    out = feat.add_physics_features(out)
+    out = feat.add_interaction_features(out)
+    inside = (F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ts") <= hi)
+    return out.filter(inside).drop(*SITE_GEOMETRY_COLUMNS)
+
+
+def batch_scoring(spark: SparkSession, base: str, start_date: dt.date | None = None, end_date: dt.date | None = None) -> DataFrame:
+    """Score every stored GHI model over the date range for every site, constrain and upsert the forecasts.
+
+    The stored models are the latest comparison run of each model name, each with its
+    ordered feature list; a model with no stored run is skipped.  NULL inputs become 0.
+    Predictions pass the forecast constraints (floor at 0, zero at night, clear-sky cap)
+    and are upserted into the store's ``predictions`` table by (site, model, hour),
+    partitioned by model.  "Today" defaults to the last day of delivered weather.
+    """
+    import logging
+
+    from terrasol.operators.forecasts import apply_constraints, forecast_summary, upsert_table
+    from terrasol.session import fresh_dir
+
+    t = open_tables(spark, base)
+    store = gm.model_store(spark, base)
+    if not gm.has_runs(spark, store, "comparison:"):
+        regressor_comparison(spark, base)
+    if start_date is None or end_date is None:
+        today = t.weather_hourly.agg(F.max("ts")).first()[0]
+        today = (today or dt.datetime(1970, 1, 1)).date()
+        start_date = start_date or today - dt.timedelta(days=SCORING_DAYS_BACK)
+        end_date = end_date or today + dt.timedelta(days=SCORING_DAYS_AHEAD)
+    start = dt.datetime.combine(start_date, dt.time())
+    end = dt.datetime.combine(end_date, dt.time(23))
+    schema = "site_id string, model string, ts timestamp_ntz, predicted_ghi double"
+    runs = recorded_runs(spark, store).filter(F.col("run_name").startswith("comparison:"))
+    latest = runs.withColumn("_r", F.row_number().over(Window.partitionBy("model").orderBy(F.col("started_at").desc()))).filter("_r = 1")
+    stored = {r["model"]: r["run_id"] for r in latest.select("model", "run_id").collect()}
+    frame = None
+    parts = []
+    for name in gm.GHI_MODEL_NAMES:
+        if name not in stored:
+            continue
+        if frame is None:
+            frame = write_frame(spark, serving_frame(t, start, end))
+        model, meta = gm.load_model(spark, f"{store}/models/{stored[name]}")
+        feats = meta["features"]
+        rows = frame.select("site_id", "ts", "is_day_pvlib", "cos_zenith", "clear_ghi", *feats).fillna(0.0, subset=feats)
+        scored = gm.predict(model, rows).withColumn("model", F.lit(name))
+        parts.append(apply_constraints(scored, value="prediction").select("site_id", "model", "ts", "predicted_ghi", "is_day_pvlib"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+    for r in forecast_summary(allp).groupBy("model").agg(F.max("peak").alias("peak"), F.avg("day_mean").alias("day_mean")).collect():
+        logging.getLogger("terrasol.batch_scoring").info("model %s: peak %.1f, daytime mean %.1f", r["model"], r["peak"] or 0.0, r["day_mean"] or 0.0)
+    table = upsert_table(spark, allp.select("site_id", "model", "ts", "predicted_ghi"), f"{store}/predictions", ["site_id", "model", "ts"], "model", fresh_dir(spark, "predictions_staging"))
+    in_range = (F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ts") <= F.lit(end).cast("timestamp_ntz"))
+    return table.filter(in_range & F.col("model").isin(list(stored))).select("site_id", "model", "ts", "predicted_ghi")
+
+
+def write_frame(spark: SparkSession, df: DataFrame) -> DataFrame:
+    from terrasol.plans.common import write_and_reload
+
+    return write_and_reload(spark, df, "serving_frame")
+
+
+def batch_scoring_job(spark: SparkSession, base: str) -> DataFrame:
+    return batch_scoring(spark, base)
