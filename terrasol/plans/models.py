@@ -412,7 +412,9 @@ def serving_frame(t, start: dt.datetime, end: dt.datetime) -> DataFrame:
     base = [*WEATHER_MEASURES, "is_day", "aerosol_data_real", "days_since_rain", "temp_anomaly"]
     hourly = _earliest_per_hour(wx.withColumnRenamed("ts", "weather_ts"), "ts_solar", ["weather_ts", *base]).drop("orig")
     air = _earliest_per_hour(wx, "ts_solar", AIR_QUALITY_MEASURES).drop("orig")
-    out = with_geometry(hourly.join(air, ["site_id", "ts"], "left"), t.sites)
+    # No satellite radiation at serving time: its clearness index stays NULL.
+    aligned = hourly.join(air, ["site_id", "ts"], "left").withColumn("ghi_cams", F.lit(None).cast("double"))
+    out = with_geometry(aligned, t.sites).drop("ghi_cams")
     out = feat.add_calendar_features(out, "ts")
     out = feat.add_lag_and_rolling_features(out)
     out = feat.add_physics_features(out)
