@@ -178,7 +178,8 @@ def fit_stack(train: DataFrame, features: list[str], target: str = TARGET, folds
         parts = []
         for k in range(folds):
             model = gm.fit_model(b, folded.filter(F.col("_fold") != k), features, target, light=True)
-            parts.append(gm.predict(model, folded.filter(F.col("_fold") == k).select("site_id", "ts"), out=f"oof_{b}"))
+            held_out = gm.predict(model, folded.filter(F.col("_fold") == k), out=f"oof_{b}")
+            parts.append(held_out.select("site_id", "ts", f"oof_{b}"))
         preds = parts[0]
         for p in parts[1:]:
             preds = preds.unionByName(p)

@@ -23,7 +23,9 @@ def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         window = list(window)
     else:
         window, basal, last_time = [0.0] * WINDOW_READINGS, DEFAULT_BASAL, None
-    rows = pd.concat([b for b in batches if len(b)]).sort_values(["time", "log_id"])
+    # Arrival (log_id) order: a reading that is not newer than the last one seen is dropped,
+    # even when a later micro-batch boundary would have let a time sort reorder it.
+    rows = pd.concat([b for b in batches if len(b)]).sort_values("log_id")
     out = []
     for r in rows.itertuples(index=False):
         t = pd.Timestamp(r.time)
