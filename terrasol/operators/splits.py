@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrasol.operators.dims import broadcast_small
+
 # Rows dropped at the start of validation and test so lags cannot see across a cut.
 DEFAULT_EMBARGO_ROWS = 168
 
@@ -46,15 +48,43 @@ def fraction_split(df: DataFrame, train: float = 0.7, validation: float = 0.85,
     return out.withColumn("split", split).drop("_pos", "_n")
 
 
+# Hash buckets per label used to find each label's cut without sorting the whole label.
+SPLIT_BUCKETS_BITS = 12
+
+
 def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Seeded split within each label: exactly round_half_up(share x count) rows of each label are test.
 
-    Membership is ordered by a hash of (seed, key), so it depends only on the seed
-    and the row key, never on partitioning or arrival order.
+    Rows are ordered by (xxhash64(seed, key), key) within their label and the first
+    ``n_test`` are test, so membership depends only on the seed and the row key.
+    The cut is found without sorting a whole label in one task: the top bits of the
+    hash give 4096 buckets per label, a small (label, bucket) count table locates the
+    one bucket holding each label's cut, and only rows of that bucket are ranked.
     """
-    order = F.xxhash64(F.lit(seed), F.col(key))
-    w = Window.partitionBy(label).orderBy(order, F.col(key))
-    n = F.count(F.lit(1)).over(Window.partitionBy(label))
-    n_test = F.floor(n * F.lit(test_share) + F.lit(0.5))
-    out = df.filter(F.col(label).isNotNull()).withColumns({"_pos": F.row_number().over(w), "_n_test": n_test})
-    return out.withColumn("split", F.when(F.col("_pos") <= F.col("_n_test"), "test").otherwise("train")).drop("_pos", "_n_test")
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    rows = df.filter(F.col(label).isNotNull()).withColumns(
+        {"_h": h, "_bucket": F.shiftright(h, 64 - SPLIT_BUCKETS_BITS)}
+    )
+    counts = rows.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    per_label = Window.partitionBy(label)
+    ordered = per_label.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = counts.withColumns(
+        {
+            "_n_test": F.floor(F.sum("_c").over(per_label) * F.lit(test_share) + F.lit(0.5)),
+            "_before": F.coalesce(F.sum("_c").over(ordered), F.lit(0)),
+        }
+    ).select(
+        label,
+        "_bucket",
+        F.when(F.col("_before") + F.col("_c") <= F.col("_n_test"), F.lit("test"))
+        .when(F.col("_before") >= F.col("_n_test"), F.lit("train"))
+        .alias("_whole"),
+        (F.col("_n_test") - F.col("_before")).alias("_need"),
+    )
+    tagged = rows.join(broadcast_small(cuts), [label, "_bucket"], "inner")
+    settled = tagged.filter(F.col("_whole").isNotNull()).withColumn("split", F.col("_whole"))
+    w = Window.partitionBy(label, "_bucket").orderBy("_h", key)
+    edge = tagged.filter(F.col("_whole").isNull()).withColumn(
+        "split", F.when(F.row_number().over(w) <= F.col("_need"), F.lit("test")).otherwise(F.lit("train"))
+    )
+    return settled.unionByName(edge).drop("_h", "_bucket", "_whole", "_need")
\ No newline at end of file

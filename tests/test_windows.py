@@ -48,3 +48,24 @@ def test_feature_drift_matches_python(spark):
         assert n == len(xs) and lo == xs[0] and hi == xs[-1]
         assert abs(mean - statistics.fmean(xs)) < 1e-9 and abs(std - statistics.stdev(xs)) < 1e-9
         assert med == xs[(len(xs) - 1) // 2]  # lower middle value
+
+
+def test_stratified_split_matches_full_label_ranking(spark, data_root):
+    import os
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from terrasol.operators.splits import stratified_split
+
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "crop_training.parquet"))
+    got = {r.row_id: r.split for r in stratified_split(rows, "crops", "row_id", 0.2, 42).collect()}
+    # Brute force: rank every label whole by (hash, key) and take the first round(0.2 n).
+    order = F.xxhash64(F.lit(42), F.col("row_id"))
+    w = Window.partitionBy("crops").orderBy(order, "row_id")
+    n = F.count(F.lit(1)).over(Window.partitionBy("crops"))
+    ref = rows.filter(F.col("crops").isNotNull()).withColumn(
+        "split", F.when(F.row_number().over(w) <= F.floor(n * 0.2 + 0.5), "test").otherwise("train")
+    )
+    want = {r.row_id: r.split for r in ref.collect()}
+    assert got == want
