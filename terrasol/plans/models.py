@@ -462,7 +462,8 @@ def batch_scoring(spark: SparkSession, base: str, start_date: dt.date | None = N
             frame = write_frame(spark, serving_frame(t, start, end))
         model, meta = gm.load_model(spark, f"{store}/models/{stored[name]}")
         feats = meta["features"]
-        rows = frame.select("site_id", "ts", "is_day_pvlib", "cos_zenith", "clear_ghi", *feats).fillna(0.0, subset=feats)
+        keep = list(dict.fromkeys(["site_id", "ts", "is_day_pvlib", "cos_zenith", "clear_ghi", *feats]))
+        rows = frame.select(*keep).fillna(0.0, subset=feats)
         scored = gm.predict(model, rows).withColumn("model", F.lit(name))
         parts.append(apply_constraints(scored, value="prediction").select("site_id", "model", "ts", "predicted_ghi", "is_day_pvlib"))
     if not parts:
