@@ -32,11 +32,11 @@ CLEAN_COLUMNS = ["site_id", "ts", *WEATHER_MEASURES, "is_day", *AIR_QUALITY_MEAS
 def clean_weather(raw: DataFrame) -> DataFrame:
     """Deduplicate deliveries: the latest ``fetched_at`` per (site_id, ts) wins; -999 and NaN become NULL.
 
-    Each column is a keyed ``max`` of (fetched_at, value present, value), so repeated
-    deliveries collapse map-side before the shuffle and exact copies become one row.
-    Deliveries sharing the latest ``fetched_at`` are merged column by column: a
-    present value beats a NULL, and between two present values the larger wins, so
-    the result never depends on delivery order.
+    Two hash aggregates, both combined map-side before their shuffle: first one row per
+    delivery time (``max`` of each column, so among deliveries sharing a ``fetched_at``
+    a present value beats a NULL and the larger of two values wins; exact copies become
+    one row), then per (site_id, ts) the values of the latest delivery (``max_by``).  The
+    result never depends on delivery order.
     """
     measures = [*WEATHER_MEASURES, "is_day", *AIR_QUALITY_MEASURES]
     cleaned = raw.select(
@@ -45,10 +45,9 @@ def clean_weather(raw: DataFrame) -> DataFrame:
         "fetched_at",
         *[missing_to_null(c).alias(c) if c != "is_day" else F.col(c) for c in measures],
     )
-    latest = cleaned.groupBy("site_id", "ts").agg(
-        *[F.max(F.struct("fetched_at", F.col(c).isNotNull().alias("present"), F.col(c).alias("v"))).alias(c) for c in measures]
-    )
-    return latest.select("site_id", "ts", *[F.col(f"{c}.v").alias(c) for c in measures]).select(*CLEAN_COLUMNS)
+    per_delivery = cleaned.groupBy("site_id", "ts", "fetched_at").agg(*[F.max(c).alias(c) for c in measures])
+    latest = per_delivery.groupBy("site_id", "ts").agg(*[F.max_by(c, "fetched_at").alias(c) for c in measures])
+    return latest.select(*CLEAN_COLUMNS)
 
 
 def write_by_site(df: DataFrame, path: str) -> None:
