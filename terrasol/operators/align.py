@@ -14,10 +14,17 @@ PRIMARY_MAX_ABS_LON = 65.0
 
 
 def _earliest_per_hour(df: DataFrame, ts: str, value_cols: list[str]) -> DataFrame:
-    """Round ``ts`` to the nearest hour (half to even) and keep the earliest original row per hour."""
+    """Round ``ts`` to the nearest hour (half to even) and keep the earliest original row per hour.
+
+    The input has one row per (site_id, ts), so the earliest original time is unique in
+    its hour and ``min_by`` per column takes every value from that one row, in a hash
+    aggregate combined map-side.
+    """
     rounded = df.withColumn("hour", round_to_hour_half_even(ts))
-    picked = rounded.groupBy("site_id", "hour").agg(F.min(F.struct(F.col(ts).alias("orig"), *value_cols)).alias("r"))
-    return picked.select("site_id", F.col("hour").alias("ts"), "r.*")
+    picked = rounded.groupBy("site_id", "hour").agg(
+        F.min(ts).alias("orig"), *[F.min_by(c, F.col(ts)).alias(c) for c in value_cols]
+    )
+    return picked.select("site_id", F.col("hour").alias("ts"), "orig", *value_cols)
 
 
 def align_sources(radiation: DataFrame, weather_solar: DataFrame, weather_cols: list[str]) -> DataFrame:

@@ -25,8 +25,16 @@ def latest_forecasts(forecasts: DataFrame, models: list[str] | None = None) -> D
     instead of a loop over runs.
     """
     rows = forecasts if models is None else forecasts.filter(F.col("model").isin(models))
-    best = rows.groupBy(*FORECAST_KEY).agg(F.max(F.struct("run_at", "forecast_id", "value")).alias("r"))
-    return best.select(*FORECAST_KEY, F.col("r.value").alias("value"), F.col("r.run_at").alias("run_at"), F.col("r.forecast_id").alias("forecast_id"))
+    # Two hash aggregates: the largest forecast_id within each run, then the latest run per key.
+    per_run = rows.groupBy(*FORECAST_KEY, "run_at").agg(
+        F.max("forecast_id").alias("forecast_id"), F.max_by("value", "forecast_id").alias("value")
+    )
+    best = per_run.groupBy(*FORECAST_KEY).agg(
+        F.max("run_at").alias("run_at"),
+        F.max_by("forecast_id", "run_at").alias("forecast_id"),
+        F.max_by("value", "run_at").alias("value"),
+    )
+    return best.select(*FORECAST_KEY, "value", "run_at", "forecast_id")
 
 
 def upsert_table(spark: SparkSession, updates: DataFrame, target: str, keys: list[str], partition_col: str, staging: str) -> DataFrame:
