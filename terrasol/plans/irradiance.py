@@ -75,9 +75,20 @@ def radiation_rows(t: Tables) -> DataFrame:
     return clean_radiation(t.radiation_raw)
 
 
+def written_weather(t: Tables) -> DataFrame:
+    """Clean weather with site clocks, written once to the shared folder and read back.
+
+    The dataset plan uses this table in several branches (climatology means, monthly
+    departures, rain counters, the weather and air-quality sides of the alignment);
+    reading the written copy keeps them from each repeating the raw scan and the
+    two-stage deduplication, and cuts the lineage for retries.
+    """
+    return write_and_reload(t.spark, weather_with_clocks(t), "weather_solar")
+
+
 def aligned_rows(t: Tables, impute: bool) -> DataFrame:
     """Radiation joined to (optionally imputed) weather on the rounded solar hour; ``weather_ts`` kept."""
-    wx = weather_with_clocks(t)
+    wx = written_weather(t) if impute else weather_with_clocks(t)
     extra = []
     if impute:
         wx = climatology_impute(wx)
