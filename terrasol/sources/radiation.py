@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasol.functions.columns import nan_to_null
+from terrasol.operators.dims import broadcast_small
 
 # Input column -> clean column, in output order.
 RADIATION_RENAMES = [
@@ -34,8 +35,7 @@ def clean_radiation(raw: DataFrame) -> DataFrame:
 
     ``ts`` is the end of the observation period.  Rows below 0.8 reliability (or
     without one) are dropped first; where a period appears in several files the
-    row of the file name that sorts first is kept, via a keyed ``min`` of a struct
-    led by the file name.
+    row of the file name that sorts first is kept (copies within one file are equal).
     """
     rows = raw.select(
         "site_id",
@@ -45,5 +45,10 @@ def clean_radiation(raw: DataFrame) -> DataFrame:
         *[nan_to_null(old).alias(new) for old, new in RADIATION_RENAMES],
     ).filter((F.col("reliability") >= F.lit(MIN_RELIABILITY)) & F.col("ts").isNotNull())
     values = [new for _, new in RADIATION_RENAMES]
-    first = rows.groupBy("site_id", "ts").agg(F.min(F.struct("source_file", *values)).alias("r"))
-    return first.select("site_id", "ts", *[F.col(f"r.{c}").alias(c) for c in values])
+    # Each site has a handful of files: rank their names in a small table, then pick every value from
+    # the best-ranked file with min_by, a hash aggregate combined map-side.
+    files = rows.select("site_id", "source_file").distinct()
+    files = files.withColumn("_file_rank", F.dense_rank().over(Window.partitionBy("site_id").orderBy("source_file")))
+    ranked = rows.join(broadcast_small(files), ["site_id", "source_file"], "inner")
+    first = ranked.groupBy("site_id", "ts").agg(*[F.min_by(c, "_file_rank").alias(c) for c in values])
+    return first.select("site_id", "ts", *values)
