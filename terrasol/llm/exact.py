@@ -52,7 +52,7 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(new)
         totals = np.add.reduceat(table["n"].to_numpy(), starts)
-        merged = table.take(pa.array(starts)).set_column(table.column_names.index("n"), "n", pa.array(totals))
+        merged = table.take(pa.array(starts)).set_column(table.column_names.index("n"), table.schema.field("n"), pa.array(totals))
         *whole, held = merged.slice(0, len(starts) - 1).to_batches() + merged.slice(len(starts) - 1).combine_chunks().to_batches()
         yield from whole
     if held is not None:

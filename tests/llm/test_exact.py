@@ -32,5 +32,16 @@ def test_matches_plain_grouping(odd_documents, partitions):
     assert found == grouped([(r.doc_id, r.text) for r in docs.collect()])
 
 
+def test_entries_merge_across_batches(spark, odd_documents):
+    docs = odd_documents.unionAll(odd_documents).coalesce(1)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = sorted([(r.id, r.keep_id, r.group_size, r.kept, bytes(r.digest)) for r in exact_groups(docs).collect()], key=repr)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert found == grouped([(r.doc_id, r.text) for r in docs.collect()])
+
+
 def test_empty_table(odd_documents):
     assert exact_groups(odd_documents.limit(0)).count() == 0
