@@ -40,8 +40,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Ranks in one word of the bitmap, as a power of two.
 WORD_BITS = 9
-# Pre-tokens that a Python worker remembers; the memory is emptied when full.
-REMEMBERED = 800_000
+LOW_BITS = (1 << WORD_BITS) - 1
+# Pre-tokens that a Python worker remembers: so many of late, and as many from before that.
+REMEMBERED = 150_000
 # Rank files are sent to every worker; larger ones are refused.
 MAX_RANK_FILE_BYTES = 64 << 20
 
@@ -64,49 +65,51 @@ class RankQueue:
         ranks, buckets, words = self.ranks, self.buckets, self.words
         if piece in ranks:
             return [ranks[piece]]
-        rank_of, low, n, top = ranks.get, (1 << WORD_BITS) - 1, len(piece), 0
+        n, top = len(piece), 0
         after = list(range(1, n + 2))  # start of the next part
         before = list(range(-1, n))
-        pair = [rank_of(piece[i : i + 2]) for i in range(n - 1)]  # rank of the merge of a part and the next one
-        pair += None, None
-        for start, rank in enumerate(pair):
-            if rank is not None:
-                if rank in buckets:
-                    buckets[rank].append(start)
+        pair = [ranks.get(piece[i : i + 2], -1) for i in range(n - 1)]  # rank of the merge of a part and the next one
+        pair += -1, -1
+        fresh = enumerate(pair[:-2])
+        while True:
+            for start, rank in fresh:
+                if rank >= 0:
+                    if rank in buckets:
+                        heappush(buckets[rank], start)
+                    else:
+                        buckets[rank] = [start]
+                        word = rank >> WORD_BITS
+                        words[word] |= 1 << (rank & LOW_BITS)
+                        top |= 1 << word
+            fresh = None
+            while top:
+                word = (top & -top).bit_length() - 1
+                bits = words[word]
+                rank = word << WORD_BITS | (bits & -bits).bit_length() - 1
+                bucket = buckets[rank]
+                if len(bucket) > 1:
+                    start = heappop(bucket)
                 else:
-                    buckets[rank] = [start]
-                    words[rank >> WORD_BITS] |= 1 << (rank & low)
-                    top |= 1 << (rank >> WORD_BITS)
-        while top:
-            word = (top & -top).bit_length() - 1
-            bits = words[word]
-            rank = word << WORD_BITS | (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            start = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                words[word] = bits = bits & (bits - 1)
-                if not bits:
-                    top &= top - 1
-            if pair[start] != rank:
-                continue  # its neighbour has changed since
+                    start = bucket[0]
+                    del buckets[rank]
+                    words[word] = bits = bits & (bits - 1)
+                    if not bits:
+                        top &= top - 1
+                if pair[start] == rank:
+                    break  # else its neighbour has changed since
+            else:
+                break
             middle = after[start]
             end = after[start] = after[middle]
             before[end] = start
-            pair[middle] = None
+            pair[middle] = -1
             left = before[start]
-            for part, stop in ((start, after[end] if end < n else 0), (left, end if left >= 0 else 0)):
-                if stop:
-                    pair[part] = rank = rank_of(piece[part:stop])
-                    if rank is not None:
-                        if rank in buckets:
-                            heappush(buckets[rank], part)
-                        else:
-                            buckets[rank] = [part]
-                            words[rank >> WORD_BITS] |= 1 << (rank & low)
-                            top |= 1 << (rank >> WORD_BITS)
-                elif part >= 0:
-                    pair[part] = None
+            pair[start] = right_rank = ranks.get(piece[start : after[end]], -1) if end < n else -1
+            if left >= 0:
+                pair[left] = left_rank = ranks.get(piece[left:end], -1)
+                fresh = (start, right_rank), (left, left_rank)
+            else:
+                fresh = ((start, right_rank),)
         ids, start = [], 0
         while start < n:
             ids.append(ranks[piece[start : after[start]]])
@@ -120,6 +123,7 @@ class Codec(dict):
     def __init__(self, content: bytes, pattern: str):
         super().__init__()
         self.ranks = parse_ranks(content)
+        self.earlier: dict[str, bytes] = {}
         self.merge = RankQueue(self.ranks).merge
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall
@@ -129,9 +133,10 @@ class Codec(dict):
         self.has_newer = regex.compile(f"[{NEWER_LETTERS}{NEWER_NUMBERS}]").search
 
     def __missing__(self, piece: str) -> bytes:
-        packed = pack_ids(self.merge(piece.encode()))
+        packed = self.earlier.get(piece) or pack_ids(self.merge(piece.encode()))
         if len(piece) < 64:
             if len(self) >= REMEMBERED:
+                self.earlier = dict(self)
                 self.clear()
             self[piece] = packed
         return packed

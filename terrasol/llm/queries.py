@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasol.llm import bpe, exact, lines, quality, secrets, urls
+from terrasol.llm import bpe, exact, lines, neardup, quality, secrets, urls
 from terrasol.plans.common import open_tables
 
 URL_RULES = [
@@ -50,6 +50,13 @@ def secret_report(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *counts[:3], F.sha2(base_spans, 256).alias("base_sha256"), span_list(spans).alias("spans"), *counts[3:])
 
 
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest doc_id that links of up to three bits lead to."""
+    found = neardup.near_duplicates(open_tables(spark, base).documents)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), "component_id")
+
+
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """For every document the one that stays of all documents with the same text, white space aside."""
     groups = exact.exact_groups(open_tables(spark, base).documents)
