@@ -14,7 +14,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -213,3 +213,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = named.join(smallest, "component").select(F.col("value").alias("fingerprint"), "component_id")
     return rows.join(classes, "fingerprint").select("id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """The rows of ``docs`` without all but one of each component: the one with the smallest id stays.
+
+    Of rows that share this id, the one with the smallest fingerprint stays; where no row of a component has an id, one row of each fingerprint does.
+    """
+    found = near_duplicates(docs, doc_id, text, shingle_words, max_bits)
+    # Components without an id are told apart by nothing else than their fingerprints.
+    component = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    member = F.struct("id", "fingerprint")
+    stays = found.filter(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("component_id", component.alias("other")).agg(F.min(member).alias("key"))
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    keyed = docs.select(row.alias("doc"), F.struct(F.col(doc_id).alias("id"), simhash(F.col(text), shingle_words).alias("fingerprint")).alias("key"))
+    first = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+    return keyed.join(stays.select("key"), "key", "left_semi").withColumn("nth", first).filter("nth = 1").select("doc.*")

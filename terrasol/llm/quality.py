@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrasol.llm.words import in_repeated_window, word_hashes
+
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 
@@ -61,28 +63,6 @@ LENGTH_AND_REPETITION = Policy("length and repetition", 1, ("too_short", "repeat
 WEB_TEXT = Policy("web text", 1, tuple(name for name, _ in RULES))
 
 
-def repeated_words(words: list[bytes]) -> int:
-    """Number of words covered by windows of WINDOW_WORDS words that occur twice or more, all occurrences counted."""
-    n = len(words) - WINDOW_WORDS + 1
-    if n < 2:
-        return 0
-    hashes = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
-    windows = np.zeros(n, np.uint64)
-    for k in range(WINDOW_WORDS):
-        windows = windows * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
-    order = np.argsort(windows, kind="stable")
-    ranked = windows[order]
-    same = ranked[1:] == ranked[:-1]
-    if not same.any():
-        return 0
-    repeated = np.zeros(n, bool)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    covered = np.zeros(len(words), bool)
-    for k in range(WINDOW_WORDS):
-        covered[k : k + n] |= repeated
-    return int(covered.sum())
-
-
 def repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if not line.isspace() and line]
     return len(lines) - len(set(lines))
@@ -97,7 +77,8 @@ def measure(text: bytes) -> tuple[int, ...]:
     points = len(text) - int(counts[128:192].sum())
     blanks = int(counts[9:14].sum() + counts[32])
     symbols = int(counts[list(SYMBOLS)].sum())
-    return len(words), points - blanks, symbols, upper, letters, int(counts[33]), repeated_lines(text), repeated_words(words)
+    repeats = int(in_repeated_window(word_hashes(words), WINDOW_WORDS).sum())
+    return len(words), points - blanks, symbols, upper, letters, int(counts[33]), repeated_lines(text), repeats
 
 
 def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

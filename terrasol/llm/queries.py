@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasol.llm import bpe, exact, lines, neardup, quality, secrets, urls
+from terrasol.llm import bpe, exact, lines, mixing, neardup, ngrams, passages, quality, secrets, urls
 from terrasol.plans.common import open_tables
 
 URL_RULES = [
@@ -57,6 +57,36 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), digits.alias("fingerprint"), "component_id")
 
 
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 5, 2 and 1 in turn."""
+    docs = open_tables(spark, base).documents.select("doc_id", "source", "text")
+    mix = mixing.mix_report(docs, mixing.repeating_weights(docs, [5.0, 2.0, 1.0]))
+    return mix.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source")
+
+
+def fold(doc_id: Column) -> Column:
+    """One of five folds by a checksum of the id; NULL for documents without an id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5
+
+
+def passage_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, from labels of four of five folds."""
+    tables = open_tables(spark, base)
+    docs = tables.documents.select("doc_id", "text")
+    model = passages.train(docs, tables.labels.filter(fold(F.col("doc_id")) != 0))
+    held_out = F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False))
+    scored = docs.select("doc_id", held_out.alias("held_out"), passages.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def language_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log probabilities of every document, by models learnt from four of five folds."""
+    docs = open_tables(spark, base).documents
+    held_out = F.coalesce(fold(F.col("doc_id")) == 1, F.lit(False))
+    scored = ngrams.score_texts(docs, ~held_out)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """For every document the one that stays of all documents with the same text, white space aside."""
     groups = exact.exact_groups(open_tables(spark, base).documents)

@@ -80,6 +80,18 @@ def test_operator_matches_all_pairs(spark, monkeypatch):
     assert len({r.component_id for r in found}) < len(texts) - 20
 
 
+def test_one_document_of_each_component_stays(spark, odd_documents):
+    long = " ".join(f"w{i}" for i in range(400))
+    docs = odd_documents.unionByName(documents(spark, [long, long + " end", long, "other words here"], [40, 30, 30, 50]))
+    kept = neardup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    components = {r.component_id for r in neardup.near_duplicates(docs).collect()}
+    rows = kept.collect()
+    assert {r.doc_id for r in rows} == components
+    assert [r.doc_id for r in rows if (r.text or "").startswith("w0")] == [30]
+    assert len([r for r in rows if r.doc_id is not None]) == len(components - {None})
+
+
 def test_components_of_long_chains(spark):
     draw = random.Random(4)
     nodes = list(range(-30, 170))
