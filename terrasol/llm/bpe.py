@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasol.llm.batches import bound_batches
+
 # Letters and numbers that the regex package knows and Unicode 16 does not have yet; rank files are
 # used with splitters of Unicode 16, for which these are neither.
 NEWER_LETTERS = (
@@ -168,6 +170,7 @@ def _mapped(spark: SparkSession, ranks_path: str, pattern: str, method: str):
         content = file.read(MAX_RANK_FILE_BYTES + 1)
     if len(content) > MAX_RANK_FILE_BYTES:
         raise ValueError(f"{ranks_path} is larger than {MAX_RANK_FILE_BYTES} bytes")
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(content)
 
     @F.arrow_udf("binary")

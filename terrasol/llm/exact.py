@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrasol.llm.batches import bound_batches
 from terrasol.plans.common import write_and_reload
 
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -78,6 +79,7 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     that agree in all of this, one stays.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     found = docs.select(F.col(doc_id).alias("id"), F.arrow_udf(text_digests, "struct<digest: binary, size: bigint, chars: bigint>")(F.col(text)).alias("t")).select("id", "t.*")
     rows = write_and_reload(spark, found.withColumn("run", F.spark_partition_id()), "text_digests")
     runs = (rows.agg(F.max("run")).first()[0] or 0) + 1

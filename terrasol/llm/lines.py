@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasol.llm.batches import bound_batches
+
 # Bits of a filter, as a power of two; a filter of 2^27 bits takes 16 MB and suits about 30 million lines.
 FILTER_BITS = 27
 # The filters are merged in segments of 2^17 bits.
@@ -128,6 +130,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     named n_lines and n_dropped are replaced.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     suspects = suspected_lines(spark, repeated_filter(docs, text, min_chars), min_chars)
     counted = docs.select(F.explode(suspects(F.col(text))).alias("line")).groupBy("line").count()
     shared = counted.filter(F.col("count") >= min_docs).select("line")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrasol.llm.batches import bound_batches
 from terrasol.plans.common import write_and_reload
 
 # Documents that one cell decides on.
@@ -119,6 +120,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_repea
 def mixed_units(docs: DataFrame, weights: DataFrame, doc_id: str, source: str, text: str, share: float, max_repeats: int, seed: int) -> DataFrame:
     """One row for all rows with the same id, source and size: their number (copies) and how often the mix takes each (times)."""
     spark = docs.sparkSession
+    bound_batches(spark)
     sizes = docs.select(F.col(doc_id).alias("id"), F.col(source).alias("source"), F.arrow_udf(word_counts, "bigint")(F.col(text)).alias("size"))
     units = write_and_reload(spark, sizes.groupBy("id", "source", "size").agg(F.count("*").alias("copies")), "mix_units")
     by_source = units.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"), F.count("*").alias("units"))
@@ -166,7 +168,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", sou
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
     keyed = docs.select(row.alias("doc"), F.arrow_udf(word_counts, "bigint")(F.col(text)).alias("words"))
     same = F.col(f"doc.{doc_id}").eqNullSafe(F.col("id")) & F.col(f"doc.{source}").eqNullSafe(F.col("of")) & (F.col("words") == F.col("size"))
-    return keyed.join(taken, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
+    # Both sides grow with the documents, so neither is ever sent whole to every task.
+    return keyed.join(taken.hint("merge"), same).withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def repeating_weights(docs: DataFrame, pattern: list[float], source: str = "source") -> DataFrame:

@@ -14,11 +14,13 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from terrasol.llm.batches import bound_batches
 from terrasol.llm.components import component_ids
+from terrasol.operators.dims import broadcast_small
 from terrasol.plans.common import write_and_reload
 
 SEED = 42
@@ -26,6 +28,8 @@ SEED = 42
 AGREEING_SLICES = 2
 # Larger buckets are cut into blocks of this many fingerprints, and every two blocks are compared in a task of their own.
 BLOCK = 4096
+# Names of documents to leave out, of about 20 bytes, that are sent to every task at most; more are joined by a shuffle.
+MAX_SENT = 500_000
 
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
@@ -198,6 +202,24 @@ def near_links(values: DataFrame, max_bits: int) -> DataFrame:
     return sorted_tasks.mapInArrow(partial(linked, max_bits=max_bits), "a long, b long").distinct()
 
 
+def classes(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """One row per input row: id, text_key (a hash of the text), fingerprint, and the id that names its component."""
+    spark = docs.sparkSession
+    bound_batches(spark)
+    found = docs.select(F.col(doc_id).alias("id"), text_key(F.col(text)).alias("text_key"), simhash(F.col(text), shingle_words).alias("fingerprint"))
+    rows = write_and_reload(spark, found, "fingerprints")
+    values = write_and_reload(spark, rows.groupBy(F.col("fingerprint").alias("value")).agg(F.min("id").alias("id")), "distinct_fingerprints")
+    groups = component_ids(spark, near_links(values.select("value"), max_bits))
+    named = values.join(groups, values["value"] == groups["node"], "left").select("value", "id", F.coalesce("component", "value").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    known = named.join(smallest, "component").select(F.col("value").alias("fingerprint"), "component", "component_id")
+    return rows.join(known, "fingerprint")
+
+
+def text_key(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per input row: id, fingerprint (long) and component_id.
 
@@ -205,27 +227,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     connect, named by its smallest id.  NULL and empty texts share fingerprint 0.  Rows without an id are in
     components too; one where no row has an id has none.
     """
-    spark = docs.sparkSession
-    rows = write_and_reload(spark, docs.select(F.col(doc_id).alias("id"), simhash(F.col(text), shingle_words).alias("fingerprint")), "fingerprints")
-    values = write_and_reload(spark, rows.groupBy(F.col("fingerprint").alias("value")).agg(F.min("id").alias("id")), "distinct_fingerprints")
-    groups = component_ids(spark, near_links(values.select("value"), max_bits))
-    named = values.join(groups, values["value"] == groups["node"], "left").select("value", "id", F.coalesce("component", "value").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    classes = named.join(smallest, "component").select(F.col("value").alias("fingerprint"), "component_id")
-    return rows.join(classes, "fingerprint").select("id", "fingerprint", "component_id")
+    return classes(docs, doc_id, text, shingle_words, max_bits).select("id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without all but one of each component: the one with the smallest id stays.
-
-    Of rows that share this id, the one with the smallest fingerprint stays; where no row of a component has an id, one row of each fingerprint does.
-    """
-    found = near_duplicates(docs, doc_id, text, shingle_words, max_bits)
-    # Components without an id are told apart by nothing else than their fingerprints.
-    component = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    member = F.struct("id", "fingerprint")
-    stays = found.filter(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("component_id", component.alias("other")).agg(F.min(member).alias("key"))
-    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
-    keyed = docs.select(row.alias("doc"), F.struct(F.col(doc_id).alias("id"), simhash(F.col(text), shingle_words).alias("fingerprint")).alias("key"))
-    first = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    return keyed.join(stays.select("key"), "key", "left_semi").withColumn("nth", first).filter("nth = 1").select("doc.*")
+    """The rows of ``docs`` without all but one of each component: the one with the smallest id stays (NULL last)."""
+    key = F.struct(F.col("id").isNull().alias("last"), "id", "text_key")
+    found = write_and_reload(docs.sparkSession, classes(docs, doc_id, text, shingle_words, max_bits).select("component", key.alias("key")), "near_classes")
+    alike = found.groupBy("component", "key").agg(F.count("*").alias("copies"))
+    stays = alike.groupBy("component").agg(F.min(F.struct("key", "copies")).alias("stays")).select("component", "stays.*")
+    # Texts are many and large, those to leave out are few and only named: they are sent to the texts while that is small.
+    whole = broadcast_small(alike.join(stays.filter("copies = 1"), ["component", "key"], "left_anti").select("key").distinct(), MAX_SENT)
+    repeated = broadcast_small(stays.filter("copies > 1").select("key"), MAX_SENT)
+    own = F.struct(F.col(f"doc.{doc_id}").isNull().alias("last"), F.col(f"doc.{doc_id}").alias("id"), text_key(F.col(f"doc.{text}")).alias("text_key"))
+    keyed = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")).withColumn("key", own)
+    once = keyed.join(whole, "key", "left_anti")
+    return once.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("doc.*")

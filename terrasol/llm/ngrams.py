@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrasol.llm.batches import bound_batches
 from terrasol.llm.eliasfano import EliasFano
 from terrasol.plans.common import write_and_reload
 
@@ -73,9 +74,9 @@ def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Contexts and words of all texts as hashes, and the number of tokens of each; the end of a text is a token."""
-    split = [(text.as_py() or b"").lower().split() for text in texts.cast(pa.binary())]
-    counts = np.fromiter(map(len, split), np.int64, len(split)) + 1
-    hashes = np.fromiter((h for words in split for h in map(xxhash.xxh3_64_intdigest, words)), np.uint64, int(counts.sum()) - len(split))
+    hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, (text.as_py() or b"").lower().split()), np.uint64) for text in texts.cast(pa.binary())]
+    counts = np.fromiter(map(len, hashed), np.int64, len(hashed)) + 1
+    hashes = np.concatenate(hashed) if hashed else np.zeros(0, np.uint64)
     edges = np.cumsum(counts)
     contexts, words = np.full((2, int(edges[-1]) if len(edges) else 0), EDGE)
     inner = np.ones(len(contexts), bool)
@@ -334,6 +335,7 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
     of single words, ``score`` that of the pair model.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
     common = common_counts(rows.filter("learns").select("text"), common_share)
     shards = math.ceil((common.tokens + 1) / shard_tokens)

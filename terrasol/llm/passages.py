@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrasol.llm.batches import bound_batches
 from terrasol.llm.words import in_repeated_window, word_hashes
 
 PASSAGE_WORDS = 100
@@ -135,6 +136,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 
     Rows without a label, an id or a text are not used; an id that has both labels counts as 0.
     """
+    bound_batches(docs.sparkSession)
     known = labels.filter(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(F.min(label).cast("double").alias("_label"))
     chosen = known.filter("_id is not null").orderBy(F.xxhash64("_id"), "_id").limit(max_documents)
     found = docs.filter(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, F.col("id") == F.col("_id"))

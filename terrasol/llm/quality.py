@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrasol.llm.batches import bound_batches
 from terrasol.llm.words import in_repeated_window, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -92,6 +93,7 @@ def rule_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> Da
 
     NULL and empty texts have no words; all their measures are 0.  A column named ``into`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     measured = docs.withColumn(into, F.arrow_udf(measures, "struct<" + ", ".join(f"{name}: bigint" for name in MEASURES) + ">")(F.col(text)))
     found = F.col(into)
     failures = reduce(Column.bitwiseOR, (fails(found).cast("long") * F.lit(1 << bit) for bit, (_, fails) in enumerate(RULES)))

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrasol.llm.batches import bound_batches
+
 KINDS = ("assign", "access", "hex", "key", "token")
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -142,4 +144,5 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
 
     Ends are exclusive.  Spans of different kinds may overlap.  A column named ``into`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     return docs.withColumn(into, F.arrow_udf(secret_spans, "array<struct<kind: string, start: bigint, end: bigint>>")(F.col(text)))
