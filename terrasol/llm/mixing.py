@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrasol.llm.batches import bound_batches
+from terrasol.operators.dims import broadcast_small
 from terrasol.plans.common import write_and_reload
 
 # Documents that one cell decides on.
 CELL = 2000
 DECIDED = 1e-9
+# Names of documents that are sent to every task instead of shuffling the texts; more are joined by a shuffle.
+MAX_SENT = 500_000
 
 
 def word_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -168,8 +171,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", sou
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
     keyed = docs.select(row.alias("doc"), F.arrow_udf(word_counts, "bigint")(F.col(text)).alias("words"))
     same = F.col(f"doc.{doc_id}").eqNullSafe(F.col("id")) & F.col(f"doc.{source}").eqNullSafe(F.col("of")) & (F.col("words") == F.col("size"))
-    # Both sides grow with the documents, so neither is ever sent whole to every task.
-    return keyed.join(taken.hint("merge"), same).withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
+    return keyed.join(broadcast_small(taken, MAX_SENT), same).withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def repeating_weights(docs: DataFrame, pattern: list[float], source: str = "source") -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrasol.llm.batches import bound_batches
+from terrasol.llm.batches import bound_batches, joined
 from terrasol.llm.eliasfano import EliasFano
 from terrasol.plans.common import write_and_reload
 
@@ -35,6 +35,8 @@ COMMON_SHARE = 1 / 2000
 COMMON_CODES = 1 << 13
 SMALLEST_HASHES = 4096
 SHARD_TOKENS = 2_000_000
+# Texts whose pairs are sorted and sent together.
+SENT_DOCUMENTS = 2000
 BATCH_DOCUMENTS = 60_000
 # Weight of the single-word distribution, in occurrences of the context.
 PRIOR = 2.0
@@ -90,7 +92,7 @@ def token_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def common_candidates(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
     """Per batch: words (kind 0) and pairs (1) of half the share that counts as common, the smallest hashes (2), and the tokens (3)."""
-    for batch in batches:
+    for batch in joined(batches, SENT_DOCUMENTS):
         contexts, words, _ = token_pairs(batch.column(0))
         kinds, keys, counts = [[3]], [[0]], [[len(words)]]
         for kind, all_keys in enumerate((words, pair_keys(contexts, words))):
@@ -150,7 +152,7 @@ def sent_pairs(batches: Iterator[pa.RecordBatch], common: Common, shards: int) -
     """For each batch of (id, text, learns): what common words and pairs add to its texts, and all other pairs by shard."""
     single = common.single()
     number = TaskContext.get().partitionId() << 24
-    for whole in batches:
+    for whole in joined(batches, SENT_DOCUMENTS):
         for batch in [whole.slice(i, BATCH_DOCUMENTS) for i in range(0, whole.num_rows, BATCH_DOCUMENTS)]:
             number += 1
             contexts, words, counts = token_pairs(batch.column(1))
