@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Add token_ids (packed 32-bit integers) and their number."""
-    return bpe.encode_texts(docs, rank_file()).withColumn("n_tokens", bpe.token_count())
+    return bpe.encode_texts(docs, rank_file(), remembered=50_000).withColumn("n_tokens", bpe.token_count())
 
 
 STAGES = [

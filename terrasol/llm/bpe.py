@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -122,12 +122,12 @@ class RankQueue:
 class Codec(dict):
     """Encoder and decoder of one rank file; as a dict, the packed ids of the pre-tokens met so far."""
 
-    def __init__(self, content: bytes, pattern: str):
+    def __init__(self, content: bytes, pattern: str, remembered: int = REMEMBERED):
         super().__init__()
+        self.remembered = remembered
         self.ranks = parse_ranks(content)
         self.earlier: dict[str, bytes] = {}
         self.merge = RankQueue(self.ranks).merge
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall
         newer = pattern.replace(r"[^\s\p{L}\p{N}]", r"(?:[^\s\p{L}\p{N}]|NEW)")
         newer = newer.replace(r" ?\p{L}+", rf" ?(?:(?![{NEWER_LETTERS}])\p{{L}})+").replace(r" ?\p{N}+", rf" ?(?:(?![{NEWER_NUMBERS}])\p{{N}})+")
@@ -137,7 +137,7 @@ class Codec(dict):
     def __missing__(self, piece: str) -> bytes:
         packed = self.earlier.get(piece) or pack_ids(self.merge(piece.encode()))
         if len(piece) < 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.remembered:
                 self.earlier = dict(self)
                 self.clear()
             self[piece] = packed
@@ -151,6 +151,10 @@ class Codec(dict):
             split = self.split_newer if self.has_newer(text) else self.split
         return b"".join(map(self.__getitem__, split(text)))
 
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -160,11 +164,11 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def codec(content: bytes, pattern: str) -> Codec:
-    return Codec(content, pattern)
+def codec(content: bytes, pattern: str, remembered: int) -> Codec:
+    return Codec(content, pattern, remembered)
 
 
-def _mapped(spark: SparkSession, ranks_path: str, pattern: str, method: str):
+def _mapped(spark: SparkSession, ranks_path: str, pattern: str, method: str, remembered: int = REMEMBERED):
     """A column function that applies a method of the codec to every value; NULL counts as empty."""
     with open(ranks_path, "rb") as file:
         content = file.read(MAX_RANK_FILE_BYTES + 1)
@@ -175,7 +179,7 @@ def _mapped(spark: SparkSession, ranks_path: str, pattern: str, method: str):
 
     @F.arrow_udf("binary")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        call = getattr(codec(sent.value, pattern), method)
+        call = getattr(codec(sent.value, pattern, remembered), method)
         empty = "" if method == "encode" else b""
         for values in batches:
             yield pa.array([call(value.as_py() or empty) for value in values], pa.binary())
@@ -183,9 +187,12 @@ def _mapped(spark: SparkSession, ranks_path: str, pattern: str, method: str):
     return apply
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add the ids of every whole text as packed 32-bit integers; NULL and empty texts have no ids."""
-    return docs.withColumn(into, _mapped(docs.sparkSession, ranks_path, pattern, "encode")(F.col(text)))
+def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids", pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED) -> DataFrame:
+    """Add the ids of every whole text as packed 32-bit integers; NULL and empty texts have no ids.
+
+    A Python worker remembers up to twice ``remembered`` pre-tokens, about 200 bytes each: more take less time.
+    """
+    return docs.withColumn(into, _mapped(docs.sparkSession, ranks_path, pattern, "encode", remembered)(F.col(text)))
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
