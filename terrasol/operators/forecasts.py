@@ -67,18 +67,18 @@ def model_matrix(latest: DataFrame, models: list[str] = GHI_MODELS) -> DataFrame
     return wide.select("site_id", "ts", *[F.col(m).cast("double").alias(m) for m in models])
 
 
-def horizon_slice(matrix: DataFrame, hours: int = 24, day=None, as_of=None) -> DataFrame:
-    """Rows in [D 00:00, D + hours) per site; D defaults to each site's last forecast date.
+def horizon_slice(matrix: DataFrame, hours: int = 24, day=None, as_of=None, today=None) -> DataFrame:
+    """Rows in [D 00:00, D + hours) per site.
 
-    ``hours == 1`` returns the single hour containing ``as_of`` (default D 12:00).
+    D is ``day`` as given; without it, ``today`` (default: the current date) where the site's forecasts cover
+    it, else the site's last forecast date.  ``hours == 1`` returns the single hour containing ``as_of``
+    (default D 12:00).
     """
-    per_site = matrix.groupBy("site_id").agg(F.max(F.to_date("ts")).alias("_last"))
-    if day is not None:
-        covered = matrix.groupBy("site_id").agg(F.min(F.to_date("ts")).alias("_first"), F.max(F.to_date("ts")).alias("_last2"))
-        d = F.lit(day).cast("date")
-        per_site = per_site.join(covered, "site_id").withColumn(
-            "_last", F.when((F.col("_first") <= d) & (F.col("_last2") >= d), d).otherwise(F.col("_last"))
-        ).drop("_first", "_last2")
+    now = F.lit(today).cast("date") if today is not None else F.current_date()
+    date = F.to_date("ts")
+    covered = F.coalesce(F.max(date == now), F.lit(False))
+    chosen = F.lit(day).cast("date") if day is not None else F.when(covered, now).otherwise(F.max(date))
+    per_site = matrix.groupBy("site_id").agg(chosen.alias("_last"))
     out = matrix.join(per_site, "site_id")
     start = F.col("_last").cast("timestamp_ntz")
     if hours == 1:

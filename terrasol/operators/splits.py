@@ -20,8 +20,12 @@ def embargo_split(
     embargo: int = DEFAULT_EMBARGO_ROWS,
     entity: str = "site_id",
     ts: str = "ts",
+    keep_embargoed: bool = False,
 ) -> DataFrame:
-    """``split`` = train (ts <= cut1), validation (cut1 < ts <= cut2) or test; first ``embargo`` rows of the last two dropped per entity."""
+    """``split`` = train (ts <= cut1), validation (cut1 < ts <= cut2) or test.
+
+    The first ``embargo`` rows of the last two are dropped per entity, or kept with a NULL split.
+    """
     c1 = F.lit(cut1).cast("timestamp_ntz")
     c2 = F.lit(cut2).cast("timestamp_ntz")
     t = F.col(ts)
@@ -31,6 +35,8 @@ def embargo_split(
     w = Window.partitionBy(entity, "split").orderBy(ts)
     out = out.withColumn("_pos", F.row_number().over(w))
     keep = (F.col("split") == "train") | (F.col("_pos") > F.lit(embargo))
+    if keep_embargoed:
+        return out.withColumn("split", F.when(keep, F.col("split"))).drop("_pos")
     return out.filter(keep).drop("_pos")
 
 

@@ -137,19 +137,25 @@ def feature_sets(columns: list[str], excluded: list[str] | None = None) -> dict[
     return sets
 
 
-def daytime_split(t: Tables, cut1=DEFAULT_CUT1, cut2=DEFAULT_CUT2, embargo=DEFAULT_EMBARGO_ROWS) -> DataFrame:
-    """Daytime rows of the site frame (filtered after all windows) with an embargoed chronological split."""
-    day = site_frame(t).filter(F.col("is_day_pvlib") == 1)
-    return embargo_split(day, cut1, cut2, embargo)
+def daytime_rows(t: Tables) -> DataFrame:
+    """Daytime rows of the site frame; filtered after all lags and windows are computed."""
+    return site_frame(t).filter(F.col("is_day_pvlib") == 1)
+
+
+def usable_rows(rows: DataFrame, features: list[str], target: str = TARGET, cut1=DEFAULT_CUT1, cut2=DEFAULT_CUT2, embargo=DEFAULT_EMBARGO_ROWS) -> DataFrame:
+    """Rows with no NULL in the features or the target, with their split; it is NULL for rows in an embargo.
+
+    The embargo counts rows that a model could use, so incomplete rows are left out first.
+    """
+    return embargo_split(rows.dropna(subset=[*features, target]), cut1, cut2, embargo, keep_embargoed=True)
 
 
 def training_frame(t: Tables, features: list[str] | None = None, target: str = TARGET, **split_args) -> tuple[DataFrame, list[str]]:
-    """Embargoed daytime rows with no NULL in the chosen features or the target."""
-    rows = daytime_split(t, **split_args)
+    """Complete daytime rows with the chosen features, the target and the split."""
+    rows = daytime_rows(t)
     if features is None:
         features = feature_sets(rows.columns)["v6_full"]
-    kept = rows.dropna(subset=[*features, target])
-    return kept.select("site_id", "ts", target, "split", *features), features
+    return usable_rows(rows, features, target, **split_args).select("site_id", "ts", target, "split", *features), features
 
 
 # ---------------------------------------------------------------- jobs
@@ -294,7 +300,8 @@ def feature_set_projection_job(spark: SparkSession, base: str) -> DataFrame:
 
 def embargo_split_job(spark: SparkSession, base: str) -> DataFrame:
     t = open_tables(spark, base)
-    return daytime_split(t).select("site_id", "ts", "split")
+    rows, _ = training_frame(t)
+    return rows.filter("split is not null").select("site_id", "ts", "split")
 
 
 def fraction_split_job(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from terrasol.ml import ghi_models as gm
 from terrasol.operators.metrics import segment_metrics
 from terrasol.plans.common import open_tables
-from terrasol.plans.irradiance import TARGET, daytime_split, feature_sets
+from terrasol.plans.irradiance import TARGET, daytime_rows, feature_sets, usable_rows
 
 DEFAULT_FEATURE_SET = "v6_full"
 ABLATION_ROUNDS = 500
@@ -26,18 +26,18 @@ RIDGE_ALPHA = 1.0
 
 
 def model_dataset(spark: SparkSession, base: str, store: str) -> DataFrame:
-    """The embargoed daytime dataset of every site, written once to the model store and read back."""
+    """The daytime dataset of every site, written once to the model store and read back."""
     path = f"{store}/dataset"
     try:
         return spark.read.parquet(path)
     except Exception:
-        daytime_split(open_tables(spark, base)).write.mode("overwrite").parquet(path)
+        daytime_rows(open_tables(spark, base)).write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
 
 def set_rows(frame: DataFrame, features: list[str], target: str = TARGET) -> DataFrame:
-    """Rows with no NULL in the chosen features or the target."""
-    return frame.dropna(subset=[*features, target])
+    """Rows with no NULL in the chosen features or the target, split with an embargo after each cut."""
+    return usable_rows(frame, features, target).filter("split is not null")
 
 
 def _empty(df: DataFrame) -> bool:

@@ -25,7 +25,8 @@ def _hourly_from_stream(stream: DataFrame, zones: DataFrame, lateness: str) -> D
             "hour_end": F.to_utc_timestamp(end_local, F.col("tz")),
         }
     )
-    rows = rows.withWatermark("hour_end", lateness).dropDuplicatesWithinWatermark(["device_id", "ts", "_hex"])
+    # An hour ends up to an hour after its readings, and the watermark must not run ahead of these.
+    rows = rows.withWatermark("hour_end", f"{lateness} 1 hour").dropDuplicatesWithinWatermark(["device_id", "ts", "_hex"])
     return rows.groupBy("device_id", "hour_end", "hour_timestamp").agg(
         F.avg("ghi_wm2").alias("ghi_avg"),
         F.min("ghi_wm2").alias("ghi_min"),
