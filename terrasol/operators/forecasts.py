@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasol.functions.columns import clip
+from terrasol.session import path_exists
 
 # Irradiance models (W/m2, solar clock) and plant power series (MW, civil clock).
 GHI_MODELS = ["xgboost", "lightgbm", "random_forest", "extra_trees", "svr"]
@@ -46,11 +47,10 @@ def upsert_table(spark: SparkSession, updates: DataFrame, target: str, keys: lis
     swapped in with a dynamic partition overwrite.  Untouched partitions are never
     read or rewritten.  Applying the same updates twice leaves the same rows.
     """
-    try:
-        existing = spark.read.parquet(target)
-    except Exception:
+    if not path_exists(spark, target):
         updates.sortWithinPartitions(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(target)
         return spark.read.parquet(target)
+    existing = spark.read.parquet(target)
     touched = updates.select(partition_col).distinct()
     old = existing.join(touched, partition_col, "left_semi")
     merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*existing.columns))

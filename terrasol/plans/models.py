@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from terrasol.ml import ghi_models as gm
 from terrasol.operators.metrics import segment_metrics
 from terrasol.plans.common import open_tables
+from terrasol.session import path_exists
 from terrasol.plans.irradiance import TARGET, daytime_rows, feature_sets, usable_rows
 
 DEFAULT_FEATURE_SET = "v6_full"
@@ -28,11 +29,9 @@ RIDGE_ALPHA = 1.0
 def model_dataset(spark: SparkSession, base: str, store: str) -> DataFrame:
     """The daytime dataset of every site, written once to the model store and read back."""
     path = f"{store}/dataset"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         daytime_rows(open_tables(spark, base)).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def set_rows(frame: DataFrame, features: list[str], target: str = TARGET) -> DataFrame:

@@ -68,3 +68,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/terrasol/{name}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of files below ``path`` and their bytes."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(at)
+    return found.getFileCount(), found.getLength()
