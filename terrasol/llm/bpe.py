@@ -44,7 +44,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_BITS = 9
 LOW_BITS = (1 << WORD_BITS) - 1
 # Pre-tokens that a Python worker remembers: so many of late, and as many from before that.
-REMEMBERED = 150_000
+REMEMBERED = 600_000
 # Rank files are sent to every worker; larger ones are refused.
 MAX_RANK_FILE_BYTES = 64 << 20
 
