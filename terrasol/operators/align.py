@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from terrasol.functions.columns import round_to_hour_half_even
 from terrasol.operators.dims import site_dim
-from terrasol.sources.weather import AIR_QUALITY_MEASURES
 
 # Sites within this absolute longitude are covered by the primary satellite source.
 PRIMARY_MAX_ABS_LON = 65.0
@@ -28,7 +27,7 @@ def _earliest_per_hour(df: DataFrame, ts: str, value_cols: list[str]) -> DataFra
 
 
 def align_sources(radiation: DataFrame, weather_solar: DataFrame, weather_cols: list[str]) -> DataFrame:
-    """Radiation inner-joined to weather on (site, rounded solar hour); air quality left-joined after.
+    """Radiation joined to weather and air quality on (site, rounded solar hour).
 
     ``radiation`` is on the solar clock already (``ts``); ``weather_solar`` carries
     ``ts_solar`` plus its UTC ``ts``, kept as ``weather_ts``.  Both sides are rounded
@@ -38,13 +37,8 @@ def align_sources(radiation: DataFrame, weather_solar: DataFrame, weather_cols:
     """
     rad_cols = [c for c in radiation.columns if c not in ("site_id", "ts")]
     rad = _earliest_per_hour(radiation, "ts", rad_cols).drop("orig")
-    aq = [c for c in AIR_QUALITY_MEASURES if c in weather_solar.columns]
-    base = [c for c in weather_cols if c not in aq]
-    wx = _earliest_per_hour(weather_solar.withColumnRenamed("ts", "weather_ts"), "ts_solar", ["weather_ts", *base])
-    wx = wx.drop("orig")
-    air = _earliest_per_hour(weather_solar, "ts_solar", aq).drop("orig")
-    joined = rad.join(wx, ["site_id", "ts"], "inner").join(air, ["site_id", "ts"], "left")
-    return joined
+    wx = _earliest_per_hour(weather_solar.withColumnRenamed("ts", "weather_ts"), "ts_solar", ["weather_ts", *weather_cols])
+    return rad.join(wx.drop("orig"), ["site_id", "ts"], "inner")
 
 
 def choose_radiation_source(sites: DataFrame, radiation: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasol.functions.columns import clip
 from terrasol.session import path_exists
 
 # Irradiance models (W/m2, solar clock) and plant power series (MW, civil clock).
@@ -107,7 +106,3 @@ def forecast_summary(constrained: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("is_day_pvlib") == 1, F.col("predicted_ghi"))).alias("day_mean"),
         F.count(F.lit(1)).alias("hours"),
     )
-
-
-def clip_nonneg(c) -> F.Column:
-    return clip(c, 0.0, None)

@@ -10,6 +10,7 @@ only the dataset sink writes.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,14 @@ from terrasol.operators.impute import climatology_impute
 from terrasol.operators.quality import collection_status, dataset_quality, null_profile
 from terrasol.operators.splits import DEFAULT_EMBARGO_ROWS, embargo_split, fraction_split
 from terrasol.plans.common import open_tables, write_and_reload
-from terrasol.session import fresh_dir
+from terrasol.session import path_exists
+from terrasol.sources.payloads import scan_radiation_payloads
 from terrasol.sources.radiation import RADIATION_COLUMNS, clean_radiation
 from terrasol.sources.weather import AIR_QUALITY_MEASURES, CLEAN_COLUMNS, WEATHER_MEASURES, clean_weather
 from terrasol.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # Chronological cuts (solar clock, midnight) used for these tables' 2023-2024 span.
 DEFAULT_CUT1 = dt.datetime(2023, 9, 30)
 DEFAULT_CUT2 = dt.datetime(2024, 3, 31)
@@ -86,9 +90,22 @@ def written_weather(t: Tables) -> DataFrame:
     return write_and_reload(t.spark, weather_with_clocks(t), "weather_solar")
 
 
-def aligned_rows(t: Tables, impute: bool) -> DataFrame:
-    """Radiation joined to (optionally imputed) weather on the rounded solar hour; ``weather_ts`` kept."""
-    wx = written_weather(t) if impute else weather_with_clocks(t)
+def site_radiation(t: Tables, payloads: DataFrame) -> DataFrame:
+    """Hourly radiation of every site from one source each: satellite files, else the fallback's landed payloads."""
+    satellite = radiation_rows(t)
+    source = choose_radiation_source(t.sites, satellite).select("site_id", "radiation_source")
+    both = satellite.withColumn("radiation_source", F.lit("primary")).unionByName(
+        scan_radiation_payloads(payloads).withColumn("radiation_source", F.lit("fallback"))
+    )
+    return both.join(broadcast_small(source), ["site_id", "radiation_source"], "left_semi")
+
+
+def aligned_rows(t: Tables, impute: bool, radiation: DataFrame | None = None, store: bool = True) -> DataFrame:
+    """Radiation joined to (optionally imputed) weather on the rounded solar hour; ``weather_ts`` kept.
+
+    Without ``radiation`` only satellite rows take part.  ``store`` is off where only the columns matter.
+    """
+    wx = written_weather(t) if impute and store else weather_with_clocks(t)
     extra = []
     if impute:
         wx = climatology_impute(wx)
@@ -96,7 +113,7 @@ def aligned_rows(t: Tables, impute: bool) -> DataFrame:
         wx = feat.add_group_departure(wx, "temperature_2m", "ts_solar", "temp_anomaly")
         extra = ["aerosol_data_real", "days_since_rain", "temp_anomaly"]
     cols = [*WEATHER_MEASURES, "is_day", *AIR_QUALITY_MEASURES, *extra]
-    return align_sources(radiation_rows(t), wx, cols)
+    return align_sources(radiation_rows(t) if radiation is None else radiation, wx, cols)
 
 
 def with_geometry(aligned: DataFrame, sites: DataFrame) -> DataFrame:
@@ -108,9 +125,9 @@ def with_geometry(aligned: DataFrame, sites: DataFrame) -> DataFrame:
     return add_clearness(out)
 
 
-def site_frame(t: Tables) -> DataFrame:
+def site_frame(t: Tables, radiation: DataFrame | None = None, store: bool = True) -> DataFrame:
     """The full hourly training frame of every site (all hours; no daytime filter yet)."""
-    out = with_geometry(aligned_rows(t, impute=True), t.sites)
+    out = with_geometry(aligned_rows(t, True, radiation, store), t.sites)
     out = feat.add_calendar_features(out, "ts")
     out = feat.add_lag_and_rolling_features(out)
     out = feat.add_physics_features(out)
@@ -221,19 +238,33 @@ def clear_sky_indices_job(spark: SparkSession, base: str) -> DataFrame:
     return out.select("site_id", "ts", "clear_ghi", "clear_dni", "clear_dhi", "kt", "csi", "ghi_clear_weighted")
 
 
-def site_dataset_build_job(spark: SparkSession, base: str) -> DataFrame:
-    """Build every site's dataset and write it partitioned by site; returns the written table."""
+def write_new_sites(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Add the sites of ``rows`` that the table at ``path`` lacks, one folder each; finished sites stay as they are."""
+    columns = [c for c in rows.columns if c != "site_id"]
+    if path_exists(spark, path):
+        finished = spark.read.schema(rows.schema).parquet(path).select("site_id").distinct()
+        rows = rows.join(broadcast_small(finished), "site_id", "left_anti")
+    rows.repartition("site_id").write.mode("append").partitionBy("site_id").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select("site_id", *columns)
+
+
+def site_radiation_series(spark: SparkSession, base: str, payloads: DataFrame, path: str) -> DataFrame:
+    """The stored radiation series of every site, after adding sites that are not finished yet.
+
+    Sites for which neither source has radiation are listed in a table beside it and logged.
+    """
     t = open_tables(spark, base)
-    frame = site_frame(t).join(
-        choose_radiation_source(t.sites, radiation_rows(t)).select("site_id", "radiation_source"), "site_id", "left"
-    )
-    return write_and_reload(spark, frame, "site_dataset", partition_by="site_id")
+    series = write_new_sites(spark, site_radiation(t, payloads), f"{path}/series")
+    failed = t.sites.select("site_id").join(series.select("site_id").distinct(), "site_id", "left_anti")
+    failed = write_and_reload(spark, failed, "sites_without_radiation")
+    log.warning("%d sites have no radiation", failed.count())
+    return series.select("site_id", "ts", "radiation_source", *RADIATION_COLUMNS[2:])
 
 
-def write_site_datasets(spark: SparkSession, frame: DataFrame, path: str, finished: DataFrame | None = None) -> None:
-    """Append the datasets of sites not yet written (``finished`` lists written site_ids)."""
-    todo = frame if finished is None else frame.join(finished.select("site_id").distinct(), "site_id", "left_anti")
-    todo.repartition("site_id").write.mode("append").partitionBy("site_id").parquet(path)
+def site_datasets(spark: SparkSession, base: str, payloads: DataFrame, path: str) -> DataFrame:
+    """The stored hourly dataset of every site, after adding sites that are not finished yet."""
+    t = open_tables(spark, base)
+    return write_new_sites(spark, site_frame(t, site_radiation(t, payloads)), path)
 
 
 def dataset_quality_job(spark: SparkSession, base: str) -> DataFrame:
@@ -244,7 +275,7 @@ def dataset_quality_job(spark: SparkSession, base: str) -> DataFrame:
 
 def null_profile_job(spark: SparkSession, base: str) -> DataFrame:
     t = open_tables(spark, base)
-    return null_profile(weather_rows(t), [*WEATHER_MEASURES, "is_day", *AIR_QUALITY_MEASURES])
+    return null_profile(weather_rows(t), [*WEATHER_MEASURES, *AIR_QUALITY_MEASURES])
 
 
 def collection_status_job(spark: SparkSession, base: str) -> DataFrame:
@@ -293,7 +324,7 @@ def interaction_features_job(spark: SparkSession, base: str) -> DataFrame:
 def feature_set_projection_job(spark: SparkSession, base: str) -> DataFrame:
     """One row per candidate feature set and column, from the columns of the built dataset."""
     t = open_tables(spark, base)
-    sets = feature_sets(site_frame(t).columns)
+    sets = feature_sets(site_frame(t, store=False).columns)
     rows = [(name, i + 1, c) for i, (name, cols) in enumerate(sets.items()) for c in cols]
     return spark.createDataFrame(rows, "set_name string, set_order int, column_name string")
 
@@ -331,10 +362,6 @@ def standardize_job(spark: SparkSession, base: str) -> DataFrame:
     return to_long_z(rows, stats, STANDARDIZE_DEFAULT_COLUMNS)
 
 
-def site_dataset_path(spark: SparkSession) -> str:
-    return fresh_dir(spark, "site_dataset")
-
-
 def air_quality_fill_cap_job(spark: SparkSession, base: str) -> DataFrame:
     """Serving-time air quality: clean rows, then fixed fills and upper caps per column."""
     from terrasol.operators.impute import fill_and_cap_air_quality

@@ -28,19 +28,22 @@ def _missing(c) -> F.Column:
 def scan_radiation_payloads(payloads: DataFrame) -> DataFrame:
     """One row per site and hour key of the GHI parameter; bad keys dropped, -999/absent as NULL.
 
-    Input: ``site_id`` and ``payload`` (JSON text).  ``ts`` is the key's hour (UTC,
-    naive); the three columns the fallback lacks are NULL so the result unions with
-    the primary source.
+    Input: ``site_id`` and ``payload`` (JSON text).  ``ts`` is the key's hour as a
+    naive time; the three columns the fallback lacks are NULL so the result unions with
+    the primary source.  Of values under a repeated key the last one counts.
     """
-    parsed = payloads.select("site_id", F.from_json("payload", PAYLOAD_SCHEMA).alias("j"))
-    params = parsed.select("site_id", F.col("j.properties.parameter").alias("p"))
-    ghi_key = RADIATION_PARAMETERS[0][0]
-    rows = params.select("site_id", "p", F.explode(F.map_keys(F.col("p")[ghi_key])).alias("key"))
-    rows = rows.withColumn("ts", F.try_to_timestamp(F.col("key"), F.lit(HOUR_KEY_FORMAT)).cast("timestamp_ntz")).filter(
-        F.col("ts").isNotNull() & (F.length("key") == 10)
+    parsed = payloads.select("site_id", F.explode(F.from_json("payload", PAYLOAD_SCHEMA)["properties"]["parameter"]).alias("name", "hours"))
+    rows = parsed.select("site_id", "name", F.posexplode(F.map_entries("hours")).alias("place", "entry")).select(
+        "site_id", "name", "place", F.col("entry.key").alias("key"), _missing(F.col("entry.value")).alias("value")
     )
-    values = [_missing(F.try_element_at(F.col("p")[name], F.col("key"))).alias(col) for name, col in RADIATION_PARAMETERS]
-    out = rows.select("site_id", "ts", *values, *[F.lit(None).cast("double").alias(c) for c in PADDED_COLUMNS])
+    hour = F.when(F.col("key").rlike("^[0-9]{10}$"), F.try_to_timestamp("key", F.lit(HOUR_KEY_FORMAT))).cast("timestamp_ntz")
+    hourly = rows.withColumn("ts", hour).filter("ts is not null").groupBy("site_id", "ts")
+    values = {column: F.col("name") == name for name, column in RADIATION_PARAMETERS}
+    out = hourly.agg(
+        F.max(values["ghi_cams"]).alias("has_ghi"),
+        *[F.max_by(F.when(mine, F.col("value")), F.when(mine, F.col("place"))).alias(column) for column, mine in values.items()],
+    ).filter("has_ghi")
+    out = out.withColumns({c: F.lit(None).cast("double") for c in PADDED_COLUMNS})
     return out.select("site_id", "ts", "ghi_cams", "dhi_cams", "dni_cams", "bhi_cams", "clear_sky_ghi_cams", *PADDED_COLUMNS)
 
 

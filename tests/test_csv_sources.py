@@ -35,9 +35,27 @@ def test_radiation_csv_scan_matches_by_header_name(spark, tmp_path):
     assert clean == [(dt.datetime(2024, 5, 1, 10), 650.0), (dt.datetime(2024, 5, 1, 12), 640.0)]
 
 
-def test_weather_csv_scan_strips_units(spark, tmp_path):
-    path = tmp_path / "wx.csv"
-    path.write_text("time,temperature_2m (°C),cloud_cover (%)\n2024-01-01T00:00,21.5,40\n2024-01-01T01:00,,35\n")
-    rows = scan_weather_csv(spark, str(path)).orderBy("ts").collect()
-    assert [tuple(r) for r in rows] == [(dt.datetime(2024, 1, 1, 0), 21.5, 40.0), (dt.datetime(2024, 1, 1, 1), None, 35.0)]
-    assert scan_weather_csv(spark, str(path), drop_incomplete=True).count() == 1
+MEASURES = {"temperature_2m (°C)": "temperature", "cloud_cover (%)": "cloud_cover"}
+
+
+def test_weather_csv_scan_reads_measures_by_header(spark, tmp_path):
+    (tmp_path / "s01.csv").write_text("time,temperature_2m (°C),cloud_cover (%)\n2024-01-01T00:00,21.5,40\n2024-01-01T01:00,,35\n")
+    (tmp_path / "s02.csv").write_text("cloud_cover (%),time,temperature_2m (°C)\n10,2024-01-01T00:00,3\n")
+    rows, damaged = scan_weather_csv(spark, str(tmp_path), MEASURES, drop_incomplete=False)
+    first, second = dt.datetime(2024, 1, 1, 0), dt.datetime(2024, 1, 1, 1)
+    assert [tuple(r) for r in rows.orderBy("site_id", "timestamp").collect()] == [
+        ("s01", first, 21.5, 40.0), ("s01", second, None, 35.0), ("s02", first, 3.0, 10.0)
+    ]
+    assert scan_weather_csv(spark, str(tmp_path), MEASURES)[0].count() == 2
+    assert damaged.count() == 0
+
+
+def test_weather_csv_scan_sets_damaged_lines_aside(spark, tmp_path):
+    # Made-up damage: a line cut short, one with a field too many, and a time delivered twice.
+    (tmp_path / "s01.csv").write_text(
+        "time,temperature_2m (°C),cloud_cover (%)\n2024-01-01T00:00,1\n2024-01-01T00:00,2,3\n2024-01-01T00:00,4,5\n2024-01-01T01:00,6,7,8\n"
+    )
+    rows, damaged = scan_weather_csv(spark, str(tmp_path), MEASURES)
+    assert [tuple(r)[2:] for r in rows.collect()] == [(2.0, 3.0)]
+    assert sorted(r.line for r in damaged.collect()) == ["2024-01-01T00:00,1", "2024-01-01T01:00,6,7,8"]
+    assert all(r.source_file.endswith("s01.csv") for r in damaged.collect())
