@@ -10,14 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrasol.ml import ghi_models as gm
+from terrasol.ml import horizon as hz
 from terrasol.operators.metrics import segment_metrics
-from terrasol.plans.common import open_tables
+from terrasol.operators.sequences import SEQUENCE_FEATURES, sequence_windows
+from terrasol.operators.splits import fraction_split
+from terrasol.plans.common import open_tables, write_and_reload
+from terrasol.plans.irradiance import TARGET, daytime_rows, feature_sets, plant_weather_rows, usable_rows
 from terrasol.session import path_exists
-from terrasol.plans.irradiance import TARGET, daytime_rows, feature_sets, usable_rows
 
 DEFAULT_FEATURE_SET = "v6_full"
 ABLATION_ROUNDS = 500
@@ -343,40 +347,50 @@ def champion_refit_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- multi-horizon
 
 
-def multi_horizon_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Fit the direct 24-lead forecaster on the train samples of every plant site; forecast the test samples.
+def ensure_horizon_model(train: DataFrame, path: str) -> None:
+    """Fit the 24-lead forecaster on ``train`` and store it with its input scalers at ``path``, unless it is there."""
+    if path_exists(train.sparkSession, f"{path}/scalers/_SUCCESS"):
+        return
+    columns = hz.input_columns(SEQUENCE_FEATURES)
+    scalers = hz.fit_scalers(train, columns)
+    hz.fit(hz.scale(train, scalers), columns).write().overwrite().save(f"{path}/model")
+    stored = [(place, name, *scalers[name]) for place, name in enumerate(columns)]
+    train.sparkSession.createDataFrame(stored, "place int, name string, mean double, deviation double").write.mode("overwrite").parquet(f"{path}/scalers")
 
-    Samples take the split of their own ts from the 70/15/15 row-position split of
-    each plant's hourly series.  The model and the input scalers are saved.
-    """
-    import json
 
-    from terrasol.ml import horizon as hz
-    from terrasol.operators.sequences import SEQUENCE_FEATURES, sequence_windows
-    from terrasol.operators.splits import fraction_split
-    from terrasol.plans.common import write_and_reload
-    from terrasol.plans.irradiance import plant_weather_rows
-    from terrasol.session import fresh_dir
+def forecast_leads(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``predicted_ghi`` to (sample, lead) rows by the forecaster stored at ``path``."""
+    stored = rows.sparkSession.read.parquet(f"{path}/scalers").orderBy("place").collect()
+    return hz.forecast(PipelineModel.load(f"{path}/model"), hz.scale(rows, {r["name"]: (r["mean"], r["deviation"]) for r in stored}))
 
-    t = open_tables(spark, base)
-    weather = plant_weather_rows(t)
+
+def horizon_rows(weather: DataFrame) -> DataFrame:
+    """(sample, lead) rows of plant weather; a sample takes the split of its own hour in the site's series."""
     splits = fraction_split(weather.select("site_id", "ts")).select("site_id", "ts", "split")
     samples = sequence_windows(weather, SEQUENCE_FEATURES).join(splits, ["site_id", "ts"], "inner")
-    cols = hz.input_columns(SEQUENCE_FEATURES)
-    rows = write_and_reload(spark, hz.lead_rows(samples, SEQUENCE_FEATURES, SEQUENCE_FEATURES.index("ghi_openmeteo")), "horizon_rows")
-    train = rows.filter(F.col("split") == "train")
+    return hz.lead_rows(samples, SEQUENCE_FEATURES, SEQUENCE_FEATURES.index("ghi_openmeteo"))
+
+
+def stored_horizon_model(spark: SparkSession, base: str, rows: DataFrame | None = None) -> str | None:
+    """Where the forecaster of a folder of tables is stored, fitted first if need be; None without train samples."""
+    path = f"{gm.model_store(spark, base)}/horizon"
+    if not path_exists(spark, f"{path}/scalers/_SUCCESS"):
+        if rows is None:
+            rows = write_and_reload(spark, horizon_rows(plant_weather_rows(open_tables(spark, base))), "horizon_rows")
+        train = rows.filter(F.col("split") == "train")
+        if _empty(train):
+            return None
+        ensure_horizon_model(train, path)
+    return path
+
+
+def multi_horizon_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast the next 24 hours from each test sample of every plant site, by the stored forecaster."""
+    rows = write_and_reload(spark, horizon_rows(plant_weather_rows(open_tables(spark, base))), "horizon_rows")
     test = rows.filter(F.col("split") == "test")
-    schema = "site_id string, ts timestamp, lead int, predicted_ghi double, actual_ghi double"
-    if _empty(train) or _empty(test):
-        return spark.createDataFrame([], schema) if _empty(test) else test.select(
-            "site_id", "ts", "lead", F.lit(None).cast("double").alias("predicted_ghi"), "actual_ghi"
-        )
-    scalers = hz.fit_scalers(train, cols)
-    model = hz.fit(hz.scale(train, scalers), cols)
-    out = fresh_dir(spark, "horizon_model")
-    model.write().save(f"{out}/model")
-    spark.createDataFrame([(json.dumps({"features": cols, "scalers": scalers}),)], "meta string").coalesce(1).write.text(f"{out}/scalers.json")
-    return hz.forecast(model, hz.scale(test, scalers)).select("site_id", "ts", "lead", "predicted_ghi", "actual_ghi")
+    path = stored_horizon_model(spark, base, rows)
+    scored = forecast_leads(test, path) if path else test.withColumn("predicted_ghi", F.lit(None).cast("double"))
+    return scored.select("site_id", "ts", "lead", "predicted_ghi", "actual_ghi")
 
 
 def multi_horizon_forecast_job(spark: SparkSession, base: str) -> DataFrame:
