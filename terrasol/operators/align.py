@@ -12,7 +12,7 @@ from terrasol.operators.dims import site_dim
 PRIMARY_MAX_ABS_LON = 65.0
 
 
-def _earliest_per_hour(df: DataFrame, ts: str, value_cols: list[str]) -> DataFrame:
+def earliest_per_hour(df: DataFrame, ts: str, value_cols: list[str]) -> DataFrame:
     """Round ``ts`` to the nearest hour (half to even) and keep the earliest original row per hour.
 
     The input has one row per (site_id, ts), so the earliest original time is unique in
@@ -36,8 +36,8 @@ def align_sources(radiation: DataFrame, weather_solar: DataFrame, weather_cols:
     partitioning key.
     """
     rad_cols = [c for c in radiation.columns if c not in ("site_id", "ts")]
-    rad = _earliest_per_hour(radiation, "ts", rad_cols).drop("orig")
-    wx = _earliest_per_hour(weather_solar.withColumnRenamed("ts", "weather_ts"), "ts_solar", ["weather_ts", *weather_cols])
+    rad = earliest_per_hour(radiation, "ts", rad_cols).drop("orig")
+    wx = earliest_per_hour(weather_solar.withColumnRenamed("ts", "weather_ts"), "ts_solar", ["weather_ts", *weather_cols])
     return rad.join(wx.drop("orig"), ["site_id", "ts"], "inner")
 
 

@@ -54,7 +54,7 @@ def upsert_table(spark: SparkSession, updates: DataFrame, target: str, keys: lis
     old = existing.join(touched, partition_col, "left_semi")
     merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*existing.columns))
     merged.sortWithinPartitions(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(existing.schema).parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target)
     return spark.read.parquet(target)
 

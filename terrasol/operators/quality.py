@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrasol.functions.columns import clip
 
 
 def dataset_quality(frame: DataFrame) -> DataFrame:
@@ -89,23 +88,6 @@ def series_freshness(expected: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
-def feature_drift(tagged: DataFrame, features: list[str], entity: str = "site_id") -> DataFrame:
-    """Per entity, feature and side: count, mean, sample std, min, exact lower median, max."""
-    long = tagged.unpivot([entity, "side"], features, "feature", "value").filter(F.col("value").isNotNull())
-    return long.groupBy(entity, "feature", "side").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").alias("median"),
-        F.max("value").alias("max"),
-    )
-
-
-def clip_ratio(num, den, lo, hi):
-    return clip(F.try_divide(num, den), lo, hi)
-
-
 DRIFT_FEATURES = ["temperature_2m", "relative_humidity_2m", "cloud_cover", "wind_speed_10m", "ghi_openmeteo", "aerosol_optical_depth"]
 DRIFT_SERVING_DAYS = 60
 
@@ -115,7 +97,7 @@ def feature_drift(rows: DataFrame, features: list[str] = DRIFT_FEATURES, serving
 
     ``serving_start`` is one instant for every entity; by default each entity's own
     last ``serving_days`` days are serving data.  Per (entity, feature, side): count of
-    non-NULL values, mean, sample deviation, min, exact median (lower middle value) and
+    non-NULL values (0 if there are none), mean, sample deviation, min, exact median (lower middle value) and
     max.  One grouped aggregate over the long form; each group is one entity's history
     of one feature, bounded by the span of the data, not by the number of entities.
     """
@@ -124,7 +106,7 @@ def feature_drift(rows: DataFrame, features: list[str] = DRIFT_FEATURES, serving
     else:
         start = F.lit(serving_start).cast("timestamp")
     tagged = rows.select(entity, ts, *features).withColumn("side", F.when(F.col(ts) >= start, "serve").otherwise("train"))
-    long = tagged.unpivot([entity, "side"], features, "feature", "x").filter(F.col("x").isNotNull())
+    long = tagged.unpivot([entity, "side"], features, "feature", "x")
     return long.groupBy(entity, "feature", "side").agg(
         F.count("x").alias("n"),
         F.avg("x").alias("mean"),

@@ -9,6 +9,7 @@ holds run records (one row per fitted model).
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,12 +17,25 @@ from pyspark.sql import functions as F
 
 from terrasol.ml import ghi_models as gm
 from terrasol.ml import horizon as hz
+from terrasol.operators import features as feat
+from terrasol.operators.align import earliest_per_hour
+from terrasol.operators.impute import climatology_impute
 from terrasol.operators.metrics import segment_metrics
 from terrasol.operators.sequences import SEQUENCE_FEATURES, sequence_windows
 from terrasol.operators.splits import fraction_split
 from terrasol.plans.common import open_tables, write_and_reload
-from terrasol.plans.irradiance import TARGET, daytime_rows, feature_sets, plant_weather_rows, usable_rows
+from terrasol.plans.irradiance import (
+    SITE_GEOMETRY_COLUMNS,
+    TARGET,
+    daytime_rows,
+    feature_sets,
+    plant_weather_rows,
+    usable_rows,
+    with_geometry,
+    written_weather,
+)
 from terrasol.session import path_exists
+from terrasol.sources.weather import AIR_QUALITY_MEASURES, WEATHER_MEASURES
 
 DEFAULT_FEATURE_SET = "v6_full"
 ABLATION_ROUNDS = 500
@@ -67,10 +81,23 @@ def _segment_pairs(scored: DataFrame, model: str) -> DataFrame:
 # ---------------------------------------------------------------- comparison
 
 
-def regressor_comparison(spark: SparkSession, base: str, feature_set: str = DEFAULT_FEATURE_SET, models: list[str] | None = None) -> DataFrame:
-    """Fit each GHI model on the train split (boosted ones stop early on validation), record and store it."""
+def best_feature_set(spark: SparkSession, base: str, store: str) -> str:
+    """The set whose ablation run has the best validation R2 (the smaller set on ties); all features without any run."""
+    if not gm.has_runs(spark, store, "ablation:"):
+        feature_ablation(spark, base)
+    runs = recorded_runs(spark, store).filter(F.col("run_name").startswith("ablation:") & F.col("val_r2").isNotNull())
+    best = runs.orderBy(F.col("val_r2").desc(), "n_features").first()
+    return best["feature_set"] if best else DEFAULT_FEATURE_SET
+
+
+def regressor_comparison(spark: SparkSession, base: str, feature_set: str | None = None, models: list[str] | None = None) -> DataFrame:
+    """Fit each GHI model on the train split (boosted ones stop early on validation), record and store it.
+
+    Without ``feature_set`` the models get the best set of the feature ablation.
+    """
     store = gm.model_store(spark, base)
     frame = model_dataset(spark, base, store)
+    feature_set = feature_set or best_feature_set(spark, base, store)
     feats = feature_sets(frame.columns)[feature_set]
     extra = [c for c in ("season", "cloud_cover") if c not in feats]
     rows = set_rows(frame, feats).select("site_id", "ts", "split", TARGET, *feats, *extra)
@@ -207,6 +234,12 @@ def score_stack(bases: dict, ridge, rows: DataFrame) -> DataFrame:
     return gm.predict(ridge, out)
 
 
+def load_stack(spark: SparkSession, store: str, run_id: str) -> tuple:
+    """The base models and the ridge model of a stored stack, as ``score_stack`` takes them."""
+    path = f"{store}/models/{run_id}"
+    return {name: gm.load_model(spark, f"{path}/bases/{name}")[0] for name in STACK_BASES}, gm.load_model(spark, path)[0]
+
+
 def stacking(spark: SparkSession, base: str, feature_set: str = DEFAULT_FEATURE_SET) -> DataFrame:
     store = gm.model_store(spark, base)
     frame = model_dataset(spark, base, store)
@@ -322,11 +355,13 @@ def champion_refit(spark: SparkSession, base: str) -> DataFrame:
     run["started_at"] = _now()
     run["is_champion"] = True
     if win["model"] == "stacking":
-        bases, ridge, _ = fit_stack(fit_rows, feats)
-        scored = score_stack(bases, ridge, test)
-        model = ridge
+        bases, model, _ = fit_stack(fit_rows, feats)
+        scored = score_stack(bases, model, test)
+        for name, fitted in bases.items():
+            gm.save_model(store, f"{run['run_id']}/bases/{name}", fitted, feats)
     else:
-        model = gm.fit_model(win["model"], fit_rows, feats, TARGET)
+        rounds = json.loads(win["params"]).get("rounds")
+        model = gm.fit_model(win["model"], fit_rows, feats, TARGET, **({"boost_rounds": rounds} if rounds else {}))
         scored = gm.predict(model, test)
     te = gm.metrics_row(scored, TARGET)
     n_fit = fit_rows.count()
@@ -407,34 +442,22 @@ SCORING_DAYS_AHEAD = 6
 def serving_frame(t, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Dataset features of every site over [start, end] on the solar clock, from weather alone.
 
-    Weather and air quality are put on the rounded solar hour as for the training
-    dataset, the 168 hours before ``start`` are read as warm-up for lags and rolling
-    windows, and only rows inside the range are returned.
+    Fills, monthly departures and rain counters follow each site's whole history, as in the training dataset; lags
+    and rolling windows read up to 168 rows before ``start``.
     """
-    from terrasol.operators import features as feat
-    from terrasol.operators.align import _earliest_per_hour
-    from terrasol.operators.impute import climatology_impute
-    from terrasol.plans.irradiance import SITE_GEOMETRY_COLUMNS, weather_with_clocks, with_geometry
-    from terrasol.sources.weather import AIR_QUALITY_MEASURES, WEATHER_MEASURES
-
-    lo = F.lit(start - dt.timedelta(hours=WARMUP_ROWS)).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
-    wx = weather_with_clocks(t).filter((F.col("ts_solar") >= lo) & (F.col("ts_solar") <= hi + F.expr("INTERVAL 1 HOUR")))
-    wx = climatology_impute(wx)
-    wx = feat.add_days_since_rain(wx)
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    wx = feat.add_days_since_rain(climatology_impute(written_weather(t)))
     wx = feat.add_group_departure(wx, "temperature_2m", "ts_solar", "temp_anomaly")
-    base = [*WEATHER_MEASURES, "is_day", "aerosol_data_real", "days_since_rain", "temp_anomaly"]
-    hourly = _earliest_per_hour(wx.withColumnRenamed("ts", "weather_ts"), "ts_solar", ["weather_ts", *base]).drop("orig")
-    air = _earliest_per_hour(wx, "ts_solar", AIR_QUALITY_MEASURES).drop("orig")
+    columns = [*WEATHER_MEASURES, "is_day", *AIR_QUALITY_MEASURES, "aerosol_data_real", "days_since_rain", "temp_anomaly"]
+    hourly = earliest_per_hour(wx.withColumnRenamed("ts", "weather_ts"), "ts_solar", ["weather_ts", *columns]).drop("orig")
+    newest_first = Window.partitionBy("site_id", F.col("ts") < lo).orderBy(F.col("ts").desc())
+    hourly = hourly.filter(F.col("ts") <= hi).withColumn("_back", F.row_number().over(newest_first))
+    hourly = hourly.filter((F.col("ts") >= lo) | (F.col("_back") <= WARMUP_ROWS)).drop("_back")
     # No satellite radiation at serving time: its clearness index stays NULL.
-    aligned = hourly.join(air, ["site_id", "ts"], "left").withColumn("ghi_cams", F.lit(None).cast("double"))
-    out = with_geometry(aligned, t.sites).drop("ghi_cams")
-    out = feat.add_calendar_features(out, "ts")
-    out = feat.add_lag_and_rolling_features(out)
-    out = feat.add_physics_features(out)
-    out = feat.add_interaction_features(out)
-    inside = (F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ts") <= hi)
-    return out.filter(inside).drop(*SITE_GEOMETRY_COLUMNS)
+    out = with_geometry(hourly.withColumn("ghi_cams", F.lit(None).cast("double")), t.sites).drop("ghi_cams")
+    out = feat.add_lag_and_rolling_features(feat.add_calendar_features(out, "ts"))
+    out = feat.add_interaction_features(feat.add_physics_features(out))
+    return out.filter(F.col("ts") >= lo).drop(*SITE_GEOMETRY_COLUMNS)
 
 
 def batch_scoring(spark: SparkSession, base: str, start_date: dt.date | None = None, end_date: dt.date | None = None) -> DataFrame:
@@ -444,7 +467,7 @@ def batch_scoring(spark: SparkSession, base: str, start_date: dt.date | None = N
     ordered feature list; a model with no stored run is skipped.  NULL inputs become 0.
     Predictions pass the forecast constraints (floor at 0, zero at night, clear-sky cap)
     and are upserted into the store's ``predictions`` table by (site, model, hour),
-    partitioned by model.  "Today" defaults to the last day of delivered weather.
+    partitioned by day.  "Today" defaults to the last day of delivered weather.
     """
     import logging
 
@@ -472,30 +495,25 @@ def batch_scoring(spark: SparkSession, base: str, start_date: dt.date | None = N
         if name not in stored:
             continue
         if frame is None:
-            frame = write_frame(spark, serving_frame(t, start, end))
+            frame = write_and_reload(spark, serving_frame(t, start, end), "serving_frame")
         model, meta = gm.load_model(spark, f"{store}/models/{stored[name]}")
         feats = meta["features"]
         keep = list(dict.fromkeys(["site_id", "ts", "is_day_pvlib", "cos_zenith", "clear_ghi", *feats]))
         rows = frame.select(*keep).fillna(0.0, subset=feats)
         scored = gm.predict(model, rows).withColumn("model", F.lit(name))
-        parts.append(apply_constraints(scored, value="prediction").select("site_id", "model", "ts", "predicted_ghi", "is_day_pvlib"))
+        parts.append(apply_constraints(scored, value="prediction").select("site_id", "model", "ts", "predicted_ghi", "is_day_pvlib", F.date_format("ts", "yyyy-MM-dd").alias("day")))
     if not parts:
         return spark.createDataFrame([], schema)
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
+    allp = write_and_reload(spark, allp, "scored_hours")
     for r in forecast_summary(allp).groupBy("model").agg(F.max("peak").alias("peak"), F.avg("day_mean").alias("day_mean")).collect():
         logging.getLogger("terrasol.batch_scoring").info("model %s: peak %.1f, daytime mean %.1f", r["model"], r["peak"] or 0.0, r["day_mean"] or 0.0)
-    table = upsert_table(spark, allp.select("site_id", "model", "ts", "predicted_ghi"), f"{store}/predictions", ["site_id", "model", "ts"], "model", fresh_dir(spark, "predictions_staging"))
+    table = upsert_table(spark, allp.drop("is_day_pvlib"), f"{store}/predictions", ["site_id", "model", "ts"], "day", fresh_dir(spark, "predictions_staging"))
     in_range = (F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ts") <= F.lit(end).cast("timestamp_ntz"))
     return table.filter(in_range & F.col("model").isin(list(stored))).select("site_id", "model", "ts", "predicted_ghi")
 
 
-def write_frame(spark: SparkSession, df: DataFrame) -> DataFrame:
-    from terrasol.plans.common import write_and_reload
-
-    return write_and_reload(spark, df, "serving_frame")
-
-
 def batch_scoring_job(spark: SparkSession, base: str) -> DataFrame:
     return batch_scoring(spark, base)
