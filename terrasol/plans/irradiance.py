@@ -61,7 +61,7 @@ DEFAULT_EXCLUDED = [
 PHYSICS_SET = ["beam_fraction", "diffuse_fraction", "poa_proxy", "air_mass", "turbidity_proxy", "kt_delta_1h", "cloud_delta_1h"]
 INTERACTION_SET = [*feat.INTERACTION_COLUMNS, "temp_anomaly"]
 SEASON_SET = ["season", "is_monsoon", "is_ne_monsoon", "doy_sin", "doy_cos"]
-FEATURE_SET_NAMES = ["v1_base", "v2_lags", "v3_rolling", "v4_physics", "v5_interactions", "v6_full"]
+FEATURE_SET_NAMES = ["base", "+lags", "+rolling", "+physics", "+interactions", "+season"]
 
 
 # ---------------------------------------------------------------- building blocks
@@ -171,7 +171,7 @@ def training_frame(t: Tables, features: list[str] | None = None, target: str = T
     """Complete daytime rows with the chosen features, the target and the split."""
     rows = daytime_rows(t)
     if features is None:
-        features = feature_sets(rows.columns)["v6_full"]
+        features = feature_sets(rows.columns)["+season"]
     return usable_rows(rows, features, target, **split_args).select("site_id", "ts", target, "split", *features), features
 
 

@@ -37,7 +37,7 @@ from terrasol.plans.irradiance import (
 from terrasol.session import path_exists
 from terrasol.sources.weather import AIR_QUALITY_MEASURES, WEATHER_MEASURES
 
-DEFAULT_FEATURE_SET = "v6_full"
+DEFAULT_FEATURE_SET = "+season"
 ABLATION_ROUNDS = 500
 STACK_FOLDS = 5
 STACK_BASES = ["boosted", "forest", "extra"]
