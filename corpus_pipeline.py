@@ -23,8 +23,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Take lines that ten documents or more have out of all documents; a document stays even if nothing is left of it."""
-    left = lines.drop_repeated_lines(docs, min_docs=10)
+    """Leave lines that ten documents or more have only in the first of them; a document stays even if nothing is left of it."""
+    left = lines.drop_repeated_lines(docs, min_docs=10, first_by="doc_id")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

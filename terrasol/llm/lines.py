@@ -1,4 +1,4 @@
-"""Lines that many documents share, removed from all of them.
+"""Lines that many documents share, removed from all of them or from all but the first.
 
 Two Bloom filters of a fixed size find what may repeat: one for lines seen once, one for lines seen
 again.  Only the digests of lines in the second filter are shuffled, to be counted exactly.  A crowded
@@ -116,48 +116,58 @@ def suspected_lines(spark: SparkSession, repeated: bytes, min_chars: int):
 KEPT = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
 
 
-def without_lines(text: bytes, dropped: set[bytes] | frozenset[bytes], min_chars: int) -> dict:
+def without_lines(text: bytes, shared: dict[bytes, object], own_id: object, min_chars: int) -> dict:
+    """What is left of a text whose row has ``own_id``; shared lines stay in the row that they name."""
     lines = text.split(b"\n")
-    kept = [line for line, digest in zip(lines, line_digests(text, min_chars)) if digest not in dropped]
+    kept = [line for line, digest in zip(lines, line_digests(text, min_chars)) if digest not in shared or shared[digest] == own_id]
     return {"text": b"\n".join(kept).decode(), "n_lines": len(lines), "n_dropped": len(lines) - len(kept)}
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, text: str = "text", max_sent: int = MAX_SENT_LINES) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, text: str = "text", max_sent: int = MAX_SENT_LINES, first_by: str | None = None
+) -> DataFrame:
     """Replace every text by its lines that fewer than ``min_docs`` rows have; add n_lines and n_dropped.
 
     Lines are compared without white space at their ends and without regard to the case of A-Z; those of
     fewer than ``min_chars`` code points always stay.  NULL and empty texts are one empty line.  Columns
     named n_lines and n_dropped are replaced.
+
+    With ``first_by``, the name of an id column, a shared line stays in the row with the smallest id of
+    those that have it, so that no line is lost altogether.  Rows without an id keep it only if no row with
+    an id has it.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     suspects = suspected_lines(spark, repeated_filter(docs, text, min_chars), min_chars)
-    counted = docs.select(F.explode(suspects(F.col(text))).alias("line")).groupBy("line").count()
-    shared = counted.filter(F.col("count") >= min_docs).select("line")
-    first = shared.limit(max_sent + 1).toArrow().column("line").to_pylist()
-    if len(first) <= max_sent:
-        sent = spark.sparkContext.broadcast(b"".join(first))
+    # Without an id column no row has the value that shared lines name.
+    own_id, first_id = (F.col(first_by), F.min("own_id")) if first_by else (F.lit(False), F.lit(True))
+    counted = docs.select(own_id.alias("own_id"), F.explode(suspects(F.col(text))).alias("line")).groupBy("line").agg(F.count("*").alias("count"), first_id.alias("first_id"))
+    shared = counted.filter(F.col("count") >= min_docs).select("line", "first_id")
+    first = shared.limit(max_sent + 1).toArrow()
+    if first.num_rows <= max_sent:
+        sent = spark.sparkContext.broadcast(first)
 
         @F.arrow_udf("struct<text: string, n_lines: bigint, n_dropped: bigint>")
-        def kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            dropped = frozenset(sent.value[i : i + 16] for i in range(0, len(sent.value), 16))
-            for texts in batches:
-                yield pa.array([without_lines(value.as_py() or b"", dropped, min_chars) for value in texts.cast(pa.binary())], KEPT)
+        def kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            dropped = dict(zip(*(column.to_pylist() for column in sent.value.columns)))
+            for texts, ids in batches:
+                yield pa.array([without_lines(value.as_py() or b"", dropped, own, min_chars) for value, own in zip(texts.cast(pa.binary()), ids.to_pylist())], KEPT)
 
-        found = docs.withColumn("n_lines", kept(F.col(text)))
+        found = docs.withColumn("n_lines", kept(F.col(text), own_id))
     else:
 
         @F.arrow_udf("struct<text: string, n_lines: bigint, n_dropped: bigint>")
-        def kept_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for texts, dropped in batches:
-                yield pa.array([without_lines(value.as_py() or b"", {*(lines.as_py() or ())}, min_chars) for value, lines in zip(texts.cast(pa.binary()), dropped)], KEPT)
+        def kept_of(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for texts, ids, dropped in batches:
+                rows = zip(texts.cast(pa.binary()), ids.to_pylist(), dropped.to_pylist())
+                yield pa.array([without_lines(value.as_py() or b"", {line["line"]: line["first_id"] for line in lines or ()}, own, min_chars) for value, own, lines in rows], KEPT)
 
-        # What a text loses depends on the text alone, so its digest is the key.
+        # Which lines of a text are shared depends on the text alone, so its digest is the key.
         key = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
         by_text = docs.select(key.alias("n_dropped"), F.explode(suspects(F.col(text))).alias("line")).distinct()
-        dropped = by_text.join(shared, "line").groupBy("n_dropped").agg(F.collect_list("line").alias("n_lines"))
+        dropped = by_text.join(shared, "line").groupBy("n_dropped").agg(F.collect_list(F.struct("line", "first_id")).alias("n_lines"))
         keyed = docs.drop("n_lines").withColumn("n_dropped", key).join(dropped, "n_dropped", "left")
-        found = keyed.withColumn("n_lines", kept_of(F.col(text), "n_lines"))
+        found = keyed.withColumn("n_lines", kept_of(F.col(text), own_id, "n_lines"))
     names = [name for name in docs.columns if name not in ("n_lines", "n_dropped")]
     own = [F.col("n_lines.text").alias(name) if name == text else F.col(f"`{name}`") for name in names]
     return found.select(*own, "n_lines.n_lines", "n_lines.n_dropped")

@@ -38,6 +38,16 @@ def test_matches_plain_count(spark, min_docs, min_chars, max_sent):
     assert got == dict(enumerate(plain(texts, min_docs, min_chars)))
 
 
+@pytest.mark.parametrize("max_sent", [1000, 0])
+def test_first_document_keeps_shared_lines(spark, max_sent):
+    texts = ["own\nshared", "Shared \nb", "copy\nof a text", "copy\nof a text", "shared", "copy\nof a text", "nameless", "nameless", "nameless"]
+    docs = documents(spark, texts, [7, 3, 9, 5, None, 6, None, None, None]).repartition(4)
+    found = drop_repeated_lines(docs, min_docs=3, max_sent=max_sent, first_by="doc_id")
+    got = sorted((r.doc_id or 0, r.text, r.n_dropped) for r in found.collect())
+    nameless = [(0, "", 1)] + [(0, "nameless", 0)] * 3
+    assert got == [*nameless, (3, "Shared \nb", 0), (5, "copy\nof a text", 0), (6, "", 2), (7, "own", 1), (9, "", 2)]
+
+
 def test_empty_table(odd_documents):
     found = drop_repeated_lines(odd_documents.limit(0))
     assert found.count() == 0

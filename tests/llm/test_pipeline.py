@@ -22,13 +22,21 @@ def test_stages_keep_clean_documents(spark, tmp_path):
         seen.append({r.doc_id: r.text for r in docs.collect()})
     rules, lines, near, mix = seen
     assert set(range(41)) <= set(rules) and len(rules) < len(texts)
-    assert [lines[i] for i in range(40)] == clean
+    assert [lines[i] for i in range(40)] == [texts[0], *clean[1:]]
     assert set(range(40)) <= set(near) and 40 not in near
     assert set(mix) <= set(near)
     coded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert all(r.n_tokens * 4 == len(r.token_ids) for r in coded)
 
 
+def test_texts_with_many_copies_stay_once(spark):
+    """Made-up texts, one of them in twelve copies."""
+    texts = ["first line of a copied text\nand its second line"] * 12 + ["another text"]
+    docs = documents(spark, texts).repartition(3)
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert left == {0: texts[0], **dict.fromkeys(range(1, 12), ""), 12: "another text"}
+
+
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
