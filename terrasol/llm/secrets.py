@@ -29,11 +29,18 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
 # The shortest private key encodings take about this many characters.
 MIN_ENCODED = 40
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}" % MIN_ENCODED)
+# Encoded keys of several lines may be indented, or stand in a quoted string with escaped line ends.
+LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)(?:[\x20\t]|\\+t)*"
+BETWEEN_LINES = re.compile(LINE_END)
+# The letter of an escaped line end or tab belongs to no candidate; one may start right after it.
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))[A-Za-z0-9+/_-]{%d,}(?:%s[A-Za-z0-9+/_-]+)*={0,2}" % (MIN_ENCODED, LINE_END))
 ANY_HEX = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{2}){%d,}(?![0-9A-Za-z])" % MIN_ENCODED, re.IGNORECASE | re.ASCII)
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+OPENSSH = b"openssh-key-v1\0"
+# What tells an OpenSSH key stands within so many characters.
+OPENSSH_HEAD = 4096
 
 
 def decode64(text: str) -> bytes:
@@ -76,10 +83,9 @@ def outer_sequence(data: bytes) -> bytes | None:
 
 
 def is_openssh_key(data: bytes) -> bool:
-    magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
+    if not data.startswith(OPENSSH):
         return False
-    at = len(magic)
+    at = len(OPENSSH)
     for _ in range(3):  # cipher, key derivation and its options
         at += 4 + int.from_bytes(data[at : at + 4])
     return at + 4 <= len(data) and 1 <= int.from_bytes(data[at : at + 4]) <= 16
@@ -104,6 +110,32 @@ def is_private_key(data: bytes) -> bool:
     return bool(inner) and inner[0][0] == OBJECT_ID
 
 
+def encoded_size(head: bytes) -> int:
+    """Base64 characters of the key that may start with these bytes; 0 if none does."""
+    if OPENSSH.startswith(head):
+        return OPENSSH_HEAD
+    if len(head) < 6 or head[0] != SEQUENCE:
+        return 0
+    width = head[1] & 0x7F if head[1] & 0x80 else 0
+    size = int.from_bytes(head[2 : 2 + width]) if width else head[1]
+    return -(-4 * (2 + width + size) // 3) if width <= 4 else 0
+
+
+def key_spans(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Private keys in joined lines of base64; each starts with a line, the first or a later one, and ends before the next key."""
+    breaks = [(m.start(), m.end()) for m in BETWEEN_LINES.finditer(text, start, end)]
+    starts, ends = [start, *(after for _, after in breaks)], [*(before for before, _ in breaks), end]
+    plain = "".join(text[i:j] for i, j in zip(starts, ends))
+    keys, offset, free = [], 0, 0
+    for line, (i, j) in enumerate(zip(starts, ends)):
+        size = encoded_size(decode64(plain[offset : offset + 8])) if offset >= free else 0
+        if size and is_private_key(decode64(plain[offset : offset + size])):
+            keys.append(line)
+            free = offset + (size if plain[offset] == "M" else 1)
+        offset += j - i
+    return [(starts[line], ends[after - 1]) for line, after in zip(keys, [*keys[1:], len(ends)])]
+
+
 def is_token_header(text: str) -> bool:
     try:
         header = json.loads(decode64(text))
@@ -124,7 +156,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if longest >= 16:
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if longest >= MIN_ENCODED:
-        found += [(m.start(), 3, m.end()) for m in BASE64.finditer(text) if is_private_key(decode64(m[0]))]
+        found += [(start, 3, end) for m in BASE64.finditer(text) for start, end in key_spans(text, *m.span())]
         found += [(m.start(), 3, m.end()) for m in ANY_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
     if "eyJ" in text:
         found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_token_header(m[1]) and decode64(m[2])]

@@ -51,6 +51,22 @@ def test_private_keys_are_confirmed_by_structure():
     assert 3 in kinds("key = " + RSA.hex())
 
 
+def test_keys_of_indented_and_escaped_lines():
+    for data in (RSA, EC, PKCS8, SSH):
+        lines = encode(data).split("\n")
+        for end in ("\n", "\n    ", "\r\n\t", "\\n", "\\r\\n", "\\\\n"):
+            text = end.join(["key: -----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", "words"])
+            (start, end_of_key), = [(start, stop) for start, kind, stop in find_secrets(text) if kind == 3]
+            assert start == text.index(lines[0])
+            assert end_of_key >= text.index(lines[-1]) + len(lines[-1].rstrip("="))
+
+
+def test_keys_after_other_long_lines():
+    one, other = encode(RSA, 10_000).rstrip("="), encode(PKCS8, 10_000).rstrip("=")
+    text = "\n  ".join(["keys:", "-" * 60, one, other, "x" * 50])
+    assert [start for start, kind, _ in find_secrets(text) if kind == 3] == [text.index(one), text.index(other)]
+
+
 def test_look_alikes_are_not_reported():
     assert kinds(encode(draw.randbytes(600))) == []
     assert kinds(base64.b64encode(b"\x30\x82\x02\x00" + draw.randbytes(100)).decode()) == []
