@@ -45,7 +45,8 @@ def passage_features(text: bytes) -> np.ndarray:
     seen[np.unique(hashes, return_index=True)[1]] = False
     stutter = np.append(False, hashes[1:] == hashes[:-1])
     share = [np.add.reduceat(flags.astype(np.int64), starts) / counts for flags in (in_repeated_window(hashes, 5), in_repeated_window(hashes, 2), seen, stutter)]
-    measures = np.stack([np.log1p(counts), sizes / counts / 10, *share], axis=1)
+    # As a logarithm, the length of words stays in the range of 16-bit floats, and one endless word doesn't drown the others.
+    measures = np.stack([np.log1p(counts), np.log(sizes / counts), *share], axis=1)
     return np.concatenate([np.sqrt(shares), measures], axis=1).astype(np.float32)
 
 

@@ -52,6 +52,15 @@ def test_held_out_accuracy_with_one_telling_passage(spark):
     assert np.mean([(scores[i] > 0.5) == labels[i] for i in range(400, 600)]) > 0.95
 
 
+def test_training_text_with_an_endless_word(spark):
+    """A made-up text holds one word of a million bytes, as an embedded file would be."""
+    docs = documents(spark, ["some words", "A" * 1_000_000, "more words here"])
+    model = passages.train(docs, spark.createDataFrame([(0, 1), (1, 1), (2, 1)], "doc_id long, quality int"))
+    assert all(np.isfinite(weights).all() for weights in model)
+    scores = [r[0] for r in docs.select(passages.quality_score(model, F.col("text"))).collect()]
+    assert all(0 <= score <= 1 for score in scores)
+
+
 def test_odd_texts_and_missing_labels(spark, odd_documents):
     none = spark.createDataFrame([], "doc_id long, quality int")
     model = passages.train(odd_documents, none)
