@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasol.llm import bpe, exact, lines, mixing, neardup, ngrams, passages, quality, secrets, urls
+from terrasol.llm import bpe, exact, lexicon, lines, mixing, neardup, ngrams, passages, periods, quality, secrets, urls
 from terrasol.plans.common import open_tables
 
 URL_RULES = [
@@ -33,6 +33,17 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def lexicon_token_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Every document encoded with a lexicon of its most frequent words and decoded again: digests of ids and text."""
+    docs = open_tables(spark, base).documents.select("doc_id", "text")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = lexicon.decode_ids(lexicon.encode_texts(docs, path), path)
+    ids = F.col("token_ids")
+    return coded.select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -116,3 +127,19 @@ def quality_ledger(spark: SparkSession, base: str) -> DataFrame:
         quality.passes(ledger, quality.WEB_TEXT).alias("kept"),
         "ledger.failures",
     )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """For each document its periodic runs, the strongest of them, and the text without their repeats as digests."""
+    found = periods.collapse_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.*").withColumn("best", periods.strongest_run("runs"))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
