@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasol.llm import bpe, exact, lexicon, lines, mixing, neardup, ngrams, passages, periods, quality, secrets, urls
+from terrasol.llm import bpe, conversations, exact, lexicon, lines, mixing, neardup, ngrams, passages, periods, quality, secrets, urls
 from terrasol.plans.common import open_tables
 
 URL_RULES = [
@@ -143,3 +143,16 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def conversation_repairs(turns: DataFrame, conversation_ids: DataFrame) -> DataFrame:
+    """What is wrong with each of the conversations, the cheapest edits that mend it, and a digest of what they leave."""
+    reports, mended = conversations.repair_conversations(turns)
+    line = F.concat(F.coalesce("role", F.lit("")), F.lit(":"), "text")
+    ordered = F.array_sort(F.collect_list(F.struct("segment", "place", line.alias("line"))))
+    texts = mended.groupBy("conv_id").agg(F.array_join(F.transform(ordered, lambda turn: turn["line"]), "\n").alias("repaired"))
+    digests = texts.select("conv_id", F.sha2("repaired", 256).alias("sha256"))
+    asked = conversation_ids.select("conv_id").distinct()
+    found = conversations.matched(conversations.matched(asked, reports, "conv_id", how="left"), digests, "conv_id", how="left")
+    counts = (F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost"))
+    return found.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))

@@ -70,8 +70,6 @@ def test_digests_match_search_over_all_periods(spark):
     rows = {row.doc_id: tuple(row)[1:] for row in queries.periodic_runs(documents(spark, texts)).collect()}
     assert len(rows) == len(texts)
     for doc_id, text in enumerate(texts):
-        if text == "ab" * 40000:
-            continue
         words = (text or "").encode().split()
         runs = all_runs(words)
         start, length, period = min(runs, key=lambda run: (-Fraction(run[1], run[2]), run[0], run[2]), default=(None,) * 3)
