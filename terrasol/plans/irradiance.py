@@ -28,7 +28,7 @@ from terrasol.session import path_exists
 from terrasol.sources.payloads import scan_radiation_payloads
 from terrasol.sources.radiation import RADIATION_COLUMNS, clean_radiation
 from terrasol.sources.weather import AIR_QUALITY_MEASURES, CLEAN_COLUMNS, WEATHER_MEASURES, clean_weather
-from terrasol.tables import Tables
+from terrasol.tables import SiteTables, Tables
 
 log = logging.getLogger(__name__)
 
@@ -238,6 +238,15 @@ def clear_sky_indices_job(spark: SparkSession, base: str) -> DataFrame:
     return out.select("site_id", "ts", "clear_ghi", "clear_dni", "clear_dhi", "kt", "csi", "ghi_clear_weighted")
 
 
+def unfinished_sites(t: Tables, path: str) -> Tables:
+    """The tables with the rows of those sites only that have no rows in the table at ``path`` yet."""
+    sites = t.sites.select("site_id").distinct()
+    if path_exists(t.spark, path):
+        finished = t.spark.read.schema("site_id string").parquet(path).distinct()
+        sites = sites.join(broadcast_small(finished), "site_id", "left_anti")
+    return SiteTables(t.spark, t.base, broadcast_small(write_and_reload(t.spark, sites, "unfinished_sites")))
+
+
 def write_new_sites(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Add the sites of ``rows`` that the table at ``path`` lacks, one folder each; finished sites stay as they are."""
     columns = [c for c in rows.columns if c != "site_id"]
@@ -254,7 +263,8 @@ def site_radiation_series(spark: SparkSession, base: str, payloads: DataFrame, p
     Sites for which neither source has radiation are listed in a table beside it and logged.
     """
     t = open_tables(spark, base)
-    series = write_new_sites(spark, site_radiation(t, payloads), f"{path}/series")
+    new = unfinished_sites(t, f"{path}/series")
+    series = write_new_sites(spark, site_radiation(new, payloads.join(new.site_ids, "site_id", "left_semi")), f"{path}/series")
     failed = t.sites.select("site_id").join(series.select("site_id").distinct(), "site_id", "left_anti")
     failed = write_and_reload(spark, failed, "sites_without_radiation")
     log.warning("%d sites have no radiation", failed.count())
@@ -263,8 +273,9 @@ def site_radiation_series(spark: SparkSession, base: str, payloads: DataFrame, p
 
 def site_datasets(spark: SparkSession, base: str, payloads: DataFrame, path: str) -> DataFrame:
     """The stored hourly dataset of every site, after adding sites that are not finished yet."""
-    t = open_tables(spark, base)
-    return write_new_sites(spark, site_frame(t, site_radiation(t, payloads)), path)
+    new = unfinished_sites(open_tables(spark, base), path)
+    radiation = site_radiation(new, payloads.join(new.site_ids, "site_id", "left_semi"))
+    return write_new_sites(spark, site_frame(new, radiation), path)
 
 
 def dataset_quality_job(spark: SparkSession, base: str) -> DataFrame:

@@ -35,6 +35,7 @@ from terrasol.plans.irradiance import (
     written_weather,
 )
 from terrasol.session import path_exists
+from terrasol.stores import model_store, newest_store, standing_table
 from terrasol.sources.weather import AIR_QUALITY_MEASURES, WEATHER_MEASURES
 
 DEFAULT_FEATURE_SET = "+season"
@@ -44,6 +45,11 @@ STACK_BASES = ["boosted", "forest", "extra"]
 RIDGE_ALPHA = 1.0
 
 
+def selection_store(spark: SparkSession, base: str) -> str:
+    """Where datasets, runs and models of model selection are kept."""
+    return model_store(spark, base, "ghi", "weather_hourly", "radiation_raw", "sites")
+
+
 def model_dataset(spark: SparkSession, base: str, store: str) -> DataFrame:
     """The daytime dataset of every site, written once to the model store and read back."""
     path = f"{store}/dataset"
@@ -95,7 +101,7 @@ def regressor_comparison(spark: SparkSession, base: str, feature_set: str | None
 
     Without ``feature_set`` the models get the best set of the feature ablation.
     """
-    store = gm.model_store(spark, base)
+    store = selection_store(spark, base)
     frame = model_dataset(spark, base, store)
     feature_set = feature_set or best_feature_set(spark, base, store)
     feats = feature_sets(frame.columns)[feature_set]
@@ -146,7 +152,7 @@ def regressor_comparison_job(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_ablation(spark: SparkSession, base: str, rounds: int = ABLATION_ROUNDS) -> DataFrame:
     """One boosted model per cumulative feature set; the best set has the highest rounded validation R2."""
-    store = gm.model_store(spark, base)
+    store = selection_store(spark, base)
     frame = model_dataset(spark, base, store)
     sets = feature_sets(frame.columns)
     results, runs = [], []
@@ -241,7 +247,7 @@ def load_stack(spark: SparkSession, store: str, run_id: str) -> tuple:
 
 
 def stacking(spark: SparkSession, base: str, feature_set: str = DEFAULT_FEATURE_SET) -> DataFrame:
-    store = gm.model_store(spark, base)
+    store = selection_store(spark, base)
     frame = model_dataset(spark, base, store)
     feats = feature_sets(frame.columns)[feature_set]
     rows = set_rows(frame, feats).select("site_id", "ts", "split", TARGET, *feats)
@@ -277,7 +283,7 @@ def stacking_job(spark: SparkSession, base: str) -> DataFrame:
 
 def ensure_selection_runs(spark: SparkSession, base: str) -> str:
     """Make sure the runs table holds comparison, ablation and stacking runs; returns the store."""
-    store = gm.model_store(spark, base)
+    store = selection_store(spark, base)
     if not gm.has_runs(spark, store, "comparison:"):
         regressor_comparison(spark, base)
     if not gm.has_runs(spark, store, "ablation:"):
@@ -315,7 +321,7 @@ def run_leaderboard_job(spark: SparkSession, base: str) -> DataFrame:
 
 def top_importances(spark: SparkSession, base: str, top: int = 30) -> DataFrame:
     """The most important features of each tree model of the latest comparison."""
-    store = gm.model_store(spark, base)
+    store = selection_store(spark, base)
     if not gm.has_runs(spark, store, "comparison:"):
         regressor_comparison(spark, base)
     runs = recorded_runs(spark, store).filter(F.col("run_name").startswith("comparison:"))
@@ -407,8 +413,13 @@ def horizon_rows(weather: DataFrame) -> DataFrame:
 
 
 def stored_horizon_model(spark: SparkSession, base: str, rows: DataFrame | None = None) -> str | None:
-    """Where the forecaster of a folder of tables is stored, fitted first if need be; None without train samples."""
-    path = f"{gm.model_store(spark, base)}/horizon"
+    """Where the forecaster of a folder of tables is stored, fitted first if need be; None without train samples.
+
+    Without ``rows`` the newest one will do, whatever has landed since.
+    """
+    path = model_store(spark, base, "horizon", "weather_hourly", "sites")
+    if rows is None:
+        path = newest_store(spark, base, "horizon", "scalers/_SUCCESS") or path
     if not path_exists(spark, f"{path}/scalers/_SUCCESS"):
         if rows is None:
             rows = write_and_reload(spark, horizon_rows(plant_weather_rows(open_tables(spark, base))), "horizon_rows")
@@ -464,10 +475,10 @@ def batch_scoring(spark: SparkSession, base: str, start_date: dt.date | None = N
     """Score every stored GHI model over the date range for every site, constrain and upsert the forecasts.
 
     The stored models are the latest comparison run of each model name, each with its
-    ordered feature list; a model with no stored run is skipped.  NULL inputs become 0.
+    ordered feature list, and are used however much has landed since; a model with no stored run is skipped.  NULL inputs become 0.
     Predictions pass the forecast constraints (floor at 0, zero at night, clear-sky cap)
-    and are upserted into the store's ``predictions`` table by (site, model, hour),
-    partitioned by day.  "Today" defaults to the last day of delivered weather.
+    and are upserted into the dataset's standing ``predictions`` table by (site, model,
+    hour), partitioned by day.  "Today" defaults to the last day of delivered weather.
     """
     import logging
 
@@ -475,9 +486,11 @@ def batch_scoring(spark: SparkSession, base: str, start_date: dt.date | None = N
     from terrasol.session import fresh_dir
 
     t = open_tables(spark, base)
-    store = gm.model_store(spark, base)
-    if not gm.has_runs(spark, store, "comparison:"):
-        regressor_comparison(spark, base)
+    store = newest_store(spark, base, "ghi", "runs/_SUCCESS")
+    if store is None or not gm.has_runs(spark, store, "comparison:"):
+        store = selection_store(spark, base)
+        if not gm.has_runs(spark, store, "comparison:"):
+            regressor_comparison(spark, base)
     if start_date is None or end_date is None:
         today = t.weather_hourly.agg(F.max("ts")).first()[0]
         today = (today or dt.datetime(1970, 1, 1)).date()
@@ -510,7 +523,7 @@ def batch_scoring(spark: SparkSession, base: str, start_date: dt.date | None = N
     allp = write_and_reload(spark, allp, "scored_hours")
     for r in forecast_summary(allp).groupBy("model").agg(F.max("peak").alias("peak"), F.avg("day_mean").alias("day_mean")).collect():
         logging.getLogger("terrasol.batch_scoring").info("model %s: peak %.1f, daytime mean %.1f", r["model"], r["peak"] or 0.0, r["day_mean"] or 0.0)
-    table = upsert_table(spark, allp.drop("is_day_pvlib"), f"{store}/predictions", ["site_id", "model", "ts"], "day", fresh_dir(spark, "predictions_staging"))
+    table = upsert_table(spark, allp.drop("is_day_pvlib"), standing_table(spark, base, "predictions"), ["site_id", "model", "ts"], "day", fresh_dir(spark, "predictions_staging"))
     in_range = (F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & (F.col("ts") <= F.lit(end).cast("timestamp_ntz"))
     return table.filter(in_range & F.col("model").isin(list(stored))).select("site_id", "model", "ts", "predicted_ghi")
 

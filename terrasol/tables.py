@@ -21,3 +21,15 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+class SiteTables(Tables):
+    """The tables of a folder with the rows of some sites only, so that nothing is computed for the others."""
+
+    def __init__(self, spark: SparkSession, base: str, site_ids: DataFrame):
+        super().__init__(spark, base)
+        self.site_ids = site_ids
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = super().__getattr__(name)
+        return table.join(self.site_ids, "site_id", "left_semi") if "site_id" in table.columns else table
