@@ -30,6 +30,8 @@ from terrasol.llm.bpe import NEWER_LETTERS, NEWER_NUMBERS, SPLIT_PATTERN
 from terrasol.llm.eliasfano import mapped
 
 LEXICON_WORDS = 100_000
+# Words that are rarer than once in so many bytes are left out of the lexicon.
+WORD_SPREAD = 20_000_000
 # Longer words are not worth a place in the lexicon.
 MAX_WORD_BYTES = 32
 # Follows the last byte of a word in the automaton.
@@ -331,11 +333,12 @@ class Encoder:
 def frequent_words(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", words: int = LEXICON_WORDS) -> list[bytes]:
     """The most frequent words of a table of texts.
 
-    What stands between two spaces is counted over all texts; the most frequent of it, so many as ``words``, is
-    collected and split into words.
+    What stands between two spaces is counted over all texts.  What comes at least once in WORD_SPREAD bytes, and of that
+    so many as ``words``, is collected and split into words: only so much can be that frequent, however long the texts.
     """
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     found = docs.select(F.explode(F.split(F.col(text), " ")).alias("part")).filter(F.octet_length("part").between(1, MAX_WORD_BYTES))
-    often = found.groupBy("part").count().filter("count > 1").orderBy(F.desc("count"), "part").limit(words)
+    often = found.groupBy("part").count().filter(F.col("count") > max(1, size // WORD_SPREAD)).orderBy(F.desc("count"), "part").limit(words)
     counts: Counter[str] = Counter()
     for row in often.collect():
         for word in tokenizer.split(" " + row.part):

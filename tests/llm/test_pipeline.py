@@ -34,7 +34,15 @@ def test_texts_with_many_copies_stay_once(spark):
     texts = ["first line of a copied text\nand its second line"] * 12 + ["another text"]
     docs = documents(spark, texts).repartition(3)
     left = {r.doc_id: r.text for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
-    assert left == {0: texts[0], **dict.fromkeys(range(1, 12), ""), 12: "another text"}
+    assert left == {0: texts[0], 12: "another text"}
+
+
+def test_other_columns_stay(spark):
+    """Made-up texts with columns named like those that the line operator adds."""
+    docs = documents(spark, ["a shared line\nown line"] * 10 + ["another text"]).selectExpr("*", "doc_id + 70 as n_lines", "'mine' as n_dropped")
+    left = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {(row.doc_id + 70, "mine") for row in left.collect()} == {(row.n_lines, row.n_dropped) for row in left.collect()}
 
 
 def test_empty_table(spark, tmp_path):
