@@ -23,8 +23,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Leave lines that ten documents or more have only in the first of them; a document stays even if nothing is left of it."""
-    left = lines.drop_repeated_lines(docs, min_docs=10, first_by="doc_id")
+    """Leave lines that ten documents or more have only in the first of them; documents without any other line go."""
+    own = {name: f"{name} of the document" for name in ("n_lines", "n_dropped") if name in docs.columns}
+    left = lines.drop_repeated_lines(docs.withColumnsRenamed(own), min_docs=10, first_by="doc_id").filter("n_dropped < n_lines")
+    left = left.drop("n_lines", "n_dropped").withColumnsRenamed({renamed: name for name, renamed in own.items()})
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
