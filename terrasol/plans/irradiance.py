@@ -22,6 +22,7 @@ from terrasol.operators.clocks import add_site_clocks, utc_from_solar
 from terrasol.operators.geometry import add_clear_sky, add_clearness, add_solar_geometry
 from terrasol.operators.impute import climatology_impute
 from terrasol.operators.quality import collection_status, dataset_quality, null_profile
+from terrasol.operators.sequences import SAMPLE_FEATURES, sequence_windows
 from terrasol.operators.splits import DEFAULT_EMBARGO_ROWS, embargo_split, fraction_split
 from terrasol.plans.common import open_tables, write_and_reload
 from terrasol.session import path_exists
@@ -398,9 +399,17 @@ def plant_weather_rows(t: Tables) -> DataFrame:
     return weather_rows(t).join(broadcast_small(plants), "site_id", "left_semi")
 
 
+def with_sample_features(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Hourly weather with the sun-based columns and cycles that sequence samples need; ``kt`` isn't clipped here."""
+    out = feat.add_calendar_features(add_site_clocks(rows, sites, keep=SITE_GEOMETRY_COLUMNS), "ts_local")
+    out = add_clear_sky(add_solar_geometry(out, "ts"), "ts")
+    cosz = F.greatest(F.cos(F.radians("apparent_zenith")), F.lit(0.0))
+    kt = F.coalesce(F.try_divide("ghi_openmeteo", F.when(F.col("clear_ghi") != 0, F.col("clear_ghi"))), F.lit(0.0))
+    return out.withColumns({"cosz": cosz, "kt": kt}).withColumn("clear_ghi_cosz", F.col("clear_ghi") * F.col("cosz"))
+
+
 def sequence_windows_job(spark: SparkSession, base: str, features: list[str] | None = None) -> DataFrame:
     """48-row input blocks and the next 24 GHI targets for every plant site."""
-    from terrasol.operators.sequences import SEQUENCE_FEATURES, sequence_windows
-
     t = open_tables(spark, base)
-    return sequence_windows(plant_weather_rows(t), features or SEQUENCE_FEATURES).select("site_id", "ts", "x", "y")
+    rows = with_sample_features(plant_weather_rows(t), t.sites)
+    return sequence_windows(rows, features or SAMPLE_FEATURES).select("site_id", "ts", "x", "y")
