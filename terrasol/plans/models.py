@@ -9,16 +9,19 @@ holds run records (one row per fitted model).
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrasol.functions.columns import round_half_up
 from terrasol.ml import ghi_models as gm
 from terrasol.ml import horizon as hz
 from terrasol.operators import features as feat
-from terrasol.operators.align import earliest_per_hour
+from terrasol.operators.align import attach_sites, earliest_per_hour
 from terrasol.operators.impute import climatology_impute
 from terrasol.operators.metrics import segment_metrics
 from terrasol.operators.sequences import SEQUENCE_FEATURES, sequence_windows
@@ -34,14 +37,16 @@ from terrasol.plans.irradiance import (
     with_geometry,
     written_weather,
 )
-from terrasol.session import path_exists
+from terrasol.session import path_exists, rename
 from terrasol.stores import model_store, newest_store, standing_table
 from terrasol.sources.weather import AIR_QUALITY_MEASURES, WEATHER_MEASURES
 
 DEFAULT_FEATURE_SET = "+season"
 ABLATION_ROUNDS = 500
+ABLATION_PATIENCE = 30
 STACK_FOLDS = 5
-STACK_BASES = ["boosted", "forest", "extra"]
+# Base models of the stack, with the size of each.
+STACK_BASES = {"boosted": {"maxIter": 500}, "forest": {"numTrees": 300}, "extra": {"numTrees": 300}}
 RIDGE_ALPHA = 1.0
 
 
@@ -115,9 +120,10 @@ def regressor_comparison(spark: SparkSession, base: str, feature_set: str | None
             # Nothing to fit: the split cuts leave no training rows in this data.
             out.append((name, None, None, None, None, None, None, None, None))
             continue
-        run = gm.new_run(f"comparison:{name}", name, feature_set, feats, {"model": name})
-        run["started_at"] = _now()
+        started = _now()
         model, secs = gm.timed_fit(name, train, feats, TARGET, val)
+        run = gm.new_run(f"comparison:{name}", name, feature_set, feats, {"model": name, "rounds": gm.boosting_rounds(model)})
+        run["started_at"] = started
         tr = gm.metrics_row(gm.predict(model, train), TARGET)
         val_scored = gm.predict(model, val).cache()
         va = gm.metrics_row(val_scored, TARGET)
@@ -163,9 +169,10 @@ def feature_ablation(spark: SparkSession, base: str, rounds: int = ABLATION_ROUN
         if _empty(train):
             results.append([name, len(feats), 0, val.count(), None, None])
             continue
-        run = gm.new_run(f"ablation:{name}", "xgboost", name, feats, {"model": "xgboost", "rounds": rounds})
-        run["started_at"] = _now()
-        model, secs = gm.timed_fit("xgboost", train, feats, TARGET, val, boost_rounds=rounds)
+        started = _now()
+        model, secs = gm.timed_fit("xgboost", train, feats, TARGET, val, patience=ABLATION_PATIENCE, maxIter=rounds)
+        run = gm.new_run(f"ablation:{name}", "xgboost", name, feats, {"model": "xgboost", "rounds": gm.boosting_rounds(model)})
+        run["started_at"] = started
         tr = gm.metrics_row(gm.predict(model, train), TARGET)
         va = gm.metrics_row(gm.predict(model, val), TARGET)
         gm.save_model(store, run["run_id"], model, feats)
@@ -191,6 +198,54 @@ def feature_ablation_job(spark: SparkSession, base: str) -> DataFrame:
     return feature_ablation(spark, base)
 
 
+# ---------------------------------------------------------------- unseen climates
+
+UNSEEN_ROUNDS = 100
+UNSEEN_RATE = 0.1
+
+
+def unseen_climate_errors(rows: DataFrame, features: list[str], target: str = TARGET, **settings) -> DataFrame:
+    """Errors of a boosted model at the sites of each ``climate``, fitted on the rows of all other climates.
+
+    The number of rounds is fixed, so the tested climate can't influence the fit.  Beside them stands the error of
+    always forecasting the mean target of the rows fitted on.  With a single climate there is nothing to fit on.
+    """
+    spark = rows.sparkSession
+    settings = {"maxIter": UNSEEN_ROUNDS, "stepSize": UNSEEN_RATE, **settings}
+    sizes = rows.groupBy("climate").agg(F.countDistinct("site_id").alias("sites"), F.count(F.lit(1)).alias("n"), F.sum(target).alias("sum"))
+    sizes = sizes.orderBy("climate").collect()  # one row per climate
+    total = sum(r["n"] for r in sizes)
+    out = []
+    for r in sizes:
+        climate, others = r["climate"], total - r["n"]
+        if not others:
+            out.append((climate, r["sites"], 0, r["n"], None, None, None, None, None))
+            continue
+        mean = sum(o["sum"] for o in sizes if o["climate"] != climate) / others
+        model = gm.fit_model("boosted", rows.filter(F.col("climate") != climate), features, target, **settings)
+        tested = rows.filter(F.col("climate") == climate)
+        errors = gm.metrics_row(gm.predict(model, tested), target)
+        plain = tested.agg(round_half_up(F.avg(F.abs(F.col(target) - F.lit(mean))), 4)).first()[0]
+        out.append((climate, r["sites"], others, r["n"], errors["r2"], errors["mae"], errors["rmse"], errors["bias"], plain))
+    return spark.createDataFrame(
+        out,
+        "climate string, test_sites bigint, train_rows bigint, test_rows bigint, "
+        "r2 double, mae double, rmse double, bias double, baseline_mae double",
+    )
+
+
+def unseen_climate_test_job(spark: SparkSession, base: str) -> DataFrame:
+    """How well a GHI model serves sites of a climate that it has never seen."""
+    tables = open_tables(spark, base)
+    frame = model_dataset(spark, base, selection_store(spark, base))
+    feats = feature_sets(frame.columns)[DEFAULT_FEATURE_SET]
+    rows = frame.dropna(subset=[*feats, TARGET]).select("site_id", TARGET, *feats)
+    rows = attach_sites(rows, tables.sites, "climate").cache()
+    out = unseen_climate_errors(rows, feats)
+    rows.unpersist()
+    return out
+
+
 # ---------------------------------------------------------------- stacking
 
 
@@ -201,26 +256,39 @@ def time_folds(rows: DataFrame, folds: int = STACK_FOLDS, entity: str = "site_id
     return rows.withColumn("_fold", F.floor(pos * F.lit(folds) / n).cast("int"))
 
 
-def fit_stack(train: DataFrame, features: list[str], target: str = TARGET, folds: int = STACK_FOLDS, alpha: float = RIDGE_ALPHA):
+def stored_fit(spark: SparkSession, store: str, name: str, fit, features: list[str]):
+    """The model stored under ``name``, fitted and stored first if it isn't there, so that a stopped job goes on."""
+    path = f"{store}/models/{name}"
+    if not path_exists(spark, f"{path}/features.json/_SUCCESS"):
+        # What a stopped job left of the model stays out of the way.
+        part = f"{name}-{uuid.uuid4().hex}"
+        gm.save_model(store, part, fit(), features)
+        rename(spark, f"{store}/models/{part}", path)
+    return gm.load_model(spark, path)[0]
+
+
+def fit_stack(train: DataFrame, features: list[str], store: str, name: str, target: str = TARGET, folds: int = STACK_FOLDS, alpha: float = RIDGE_ALPHA, bases: dict | None = None):
     """Out-of-fold base predictions (one per training row and base), a ridge over them plus the features,
-    and base models refitted on all training rows.  Returns (bases, ridge, meta_columns)."""
+    and base models refitted on all training rows.  Returns (bases, ridge, meta_columns).
+
+    Base models are stored below ``name`` as they finish; a second call with the same ``train`` only loads them.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
+    spark = train.sparkSession
+    bases = bases or STACK_BASES
     folded = time_folds(train).cache()
-    oof = folded.select("site_id", "ts", "_fold", target, *features)
-    for b in STACK_BASES:
+    oof = folded
+    for b, size in bases.items():
         parts = []
         for k in range(folds):
-            model = gm.fit_model(b, folded.filter(F.col("_fold") != k), features, target, light=True)
-            held_out = gm.predict(model, folded.filter(F.col("_fold") == k), out=f"oof_{b}")
-            parts.append(held_out.select("site_id", "ts", f"oof_{b}"))
-        preds = parts[0]
-        for p in parts[1:]:
-            preds = preds.unionByName(p)
-        oof = oof.join(preds.select("site_id", "ts", f"oof_{b}"), ["site_id", "ts"], "inner")
-    meta_cols = [f"oof_{b}" for b in STACK_BASES] + features
+            others = folded.filter(F.col("_fold") != k)
+            model = stored_fit(spark, store, f"{name}/{b}-{k}", lambda: gm.fit_model(b, others, features, target, **size), features)
+            parts.append(gm.predict(model, folded.filter(F.col("_fold") == k), out=f"oof_{b}").select("site_id", "ts", f"oof_{b}"))
+        oof = oof.join(functools.reduce(DataFrame.unionByName, parts), ["site_id", "ts"])
+    meta_cols = [f"oof_{b}" for b in bases] + features
     n = folded.count()
     ridge = Pipeline(
         stages=[
@@ -228,9 +296,9 @@ def fit_stack(train: DataFrame, features: list[str], target: str = TARGET, folds
             LinearRegression(labelCol=target, regParam=alpha / max(n, 1), elasticNetParam=0.0, standardization=False),
         ]
     ).fit(oof)
-    bases = {b: gm.fit_model(b, folded, features, target, light=True) for b in STACK_BASES}
+    whole = {b: stored_fit(spark, store, f"{name}/{b}", lambda: gm.fit_model(b, folded, features, target, **size), features) for b, size in bases.items()}
     folded.unpersist()
-    return bases, ridge, meta_cols
+    return whole, ridge, meta_cols
 
 
 def score_stack(bases: dict, ridge, rows: DataFrame) -> DataFrame:
@@ -240,6 +308,12 @@ def score_stack(bases: dict, ridge, rows: DataFrame) -> DataFrame:
     return gm.predict(ridge, out)
 
 
+def _save_stack(store: str, run_id: str, bases: dict, ridge, features: list[str], about: dict | None = None) -> None:
+    for name, fitted in bases.items():
+        gm.save_model(store, f"{run_id}/bases/{name}", fitted, features)
+    gm.save_model(store, run_id, ridge, features, about)
+
+
 def load_stack(spark: SparkSession, store: str, run_id: str) -> tuple:
     """The base models and the ridge model of a stored stack, as ``score_stack`` takes them."""
     path = f"{store}/models/{run_id}"
@@ -261,7 +335,8 @@ def stacking(spark: SparkSession, base: str, feature_set: str = DEFAULT_FEATURE_
         return spark.createDataFrame([("stacking", None, None, None, None, None, None)], schema)
     run = gm.new_run("stacking", "stacking", feature_set, feats, {"model": "stacking", "folds": STACK_FOLDS, "alpha": RIDGE_ALPHA})
     run["started_at"] = _now()
-    bases, ridge, _ = fit_stack(train, feats)
+    bases, ridge, _ = fit_stack(train, feats, store, f"stack-train-{len(feats)}")
+    _save_stack(store, run["run_id"], bases, ridge, feats)
     scored = score_stack(bases, ridge, val).cache()
     va = gm.metrics_row(scored, TARGET)
     base_r2 = {b: gm.metrics_row(scored, TARGET, pred=f"oof_{b}")["r2"] for b in STACK_BASES}
@@ -361,17 +436,20 @@ def champion_refit(spark: SparkSession, base: str) -> DataFrame:
     run["started_at"] = _now()
     run["is_champion"] = True
     if win["model"] == "stacking":
-        bases, model, _ = fit_stack(fit_rows, feats)
+        bases, model, _ = fit_stack(fit_rows, feats, store, f"stack-refit-{len(feats)}")
         scored = score_stack(bases, model, test)
-        for name, fitted in bases.items():
-            gm.save_model(store, f"{run['run_id']}/bases/{name}", fitted, feats)
     else:
+        # As many rounds as the winner kept: there are no rows left to stop on.
         rounds = json.loads(win["params"]).get("rounds")
-        model = gm.fit_model(win["model"], fit_rows, feats, TARGET, **({"boost_rounds": rounds} if rounds else {}))
+        model = gm.fit_model(win["model"], fit_rows, feats, TARGET, **({"maxIter": rounds} if rounds else {}))
         scored = gm.predict(model, test)
     te = gm.metrics_row(scored, TARGET)
     n_fit = fit_rows.count()
-    gm.save_model(store, run["run_id"], model, feats, {"model": win["model"], "feature_set": win["feature_set"]})
+    about = {"model": win["model"], "feature_set": win["feature_set"]}
+    if win["model"] == "stacking":
+        _save_stack(store, run["run_id"], bases, model, feats, about)
+    else:
+        gm.save_model(store, run["run_id"], model, feats, about)
     run.update(train_rows=n_fit, val_rows=te["n"], fit_seconds=None)
     gm.append_runs(spark, store, [run])
     fit_rows.unpersist()

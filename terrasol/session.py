@@ -76,6 +76,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder a new path that doesn't exist yet, in the same store."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    hadoop(path).getFileSystem(spark._jsc.hadoopConfiguration()).rename(hadoop(path), hadoop(to))
+
+
 def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """Number of files below ``path`` and their bytes."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
