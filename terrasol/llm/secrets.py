@@ -2,7 +2,8 @@
 
 Assigned passwords, access key ids and hex strings are found by pattern alone.  Long base64 and hex
 strings are candidates only: they are decoded, and reported if the bytes parse as a private key (nested
-lengths that add up) or if a dotted triple starts with the header of a signed token.
+lengths that add up), if they are a key file that holds such a key in base64 itself, or if a dotted triple starts
+with the header of a signed token.
 """
 
 from __future__ import annotations
@@ -29,13 +30,22 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 
 # The shortest private key encodings take about this many characters.
 MIN_ENCODED = 40
+# Their first line may be this short.
+MIN_LINE = 16
 # Encoded keys of several lines may be indented, or stand in a quoted string with escaped line ends.
 LINE_END = r"(?:\r?\n|(?:\\+r)?\\+n)(?:[\x20\t]|\\+t)*"
 BETWEEN_LINES = re.compile(LINE_END)
 # The letter of an escaped line end or tab belongs to no candidate; one may start right after it.
-BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))[A-Za-z0-9+/_-]{%d,}(?:%s[A-Za-z0-9+/_-]+)*={0,2}" % (MIN_ENCODED, LINE_END))
+START = r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))"
+BASE64 = re.compile(r"%s[A-Za-z0-9+/_-]{%d,}(?:%s[A-Za-z0-9+/_-]+)*={0,2}" % (START, MIN_LINE, LINE_END))
+# Base64 of a whole key file, which starts with five hyphens and BEGIN.
+KEY_FILE_HEAD = "LS0tLS1CRUdJT"
+KEY_FILE = re.compile(r"%s%s[A-Za-z0-9+/_-]+(?:%s[A-Za-z0-9+/_-]+)*={0,2}" % (START, KEY_FILE_HEAD, LINE_END))
+KEY_FILE_END = re.compile(rb"-----END [A-Z0-9 ]+-----")
 ANY_HEX = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{2}){%d,}(?![0-9A-Za-z])" % MIN_ENCODED, re.IGNORECASE | re.ASCII)
-SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
+# Base64 of a brace and a quotation mark, or of a brace and white space.
+HEADER_STARTS = ("eyJ", "eyA", "ewo", "ew0", "ewk")
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])((?:eyJ|eyA|ewo|ew0|ewk)[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 OPENSSH = b"openssh-key-v1\0"
@@ -121,10 +131,15 @@ def encoded_size(head: bytes) -> int:
     return -(-4 * (2 + width + size) // 3) if width <= 4 else 0
 
 
+def line_bounds(text: str, start: int, end: int) -> tuple[list[int], list[int]]:
+    """Where the lines of a candidate start and end."""
+    breaks = [(m.start(), m.end()) for m in BETWEEN_LINES.finditer(text, start, end)]
+    return [start, *(after for _, after in breaks)], [*(before for before, _ in breaks), end]
+
+
 def key_spans(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """Private keys in joined lines of base64; each starts with a line, the first or a later one, and ends before the next key."""
-    breaks = [(m.start(), m.end()) for m in BETWEEN_LINES.finditer(text, start, end)]
-    starts, ends = [start, *(after for _, after in breaks)], [*(before for before, _ in breaks), end]
+    starts, ends = line_bounds(text, start, end)
     plain = "".join(text[i:j] for i, j in zip(starts, ends))
     keys, offset, free = [], 0, 0
     for line, (i, j) in enumerate(zip(starts, ends)):
@@ -136,6 +151,22 @@ def key_spans(text: str, start: int, end: int) -> list[tuple[int, int]]:
     return [(starts[line], ends[after - 1]) for line, after in zip(keys, [*keys[1:], len(ends)])]
 
 
+def key_file_end(text: str, start: int, end: int) -> int | None:
+    """Where the last line of a base64-encoded key file ends; None if the file holds no private key."""
+    starts, ends = line_bounds(text, start, end)
+    data = decode64("".join(text[i:j] for i, j in zip(starts, ends)))
+    last = KEY_FILE_END.search(data)
+    inner = data[: last.end() if last else len(data)].decode("latin-1")
+    if not any(key_spans(inner, *m.span()) for m in BASE64.finditer(inner)):
+        return None
+    left = -(-4 * len(inner) // 3)
+    for i, j in zip(starts, ends):
+        left -= j - i
+        if left <= 0:
+            return j
+    return end
+
+
 def is_token_header(text: str) -> bool:
     try:
         header = json.loads(decode64(text))
@@ -153,12 +184,14 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     longest = max(map(len, text.split()), default=0)
-    if longest >= 16:
+    if longest >= MIN_LINE:
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+        found += [(start, 3, end) for m in BASE64.finditer(text) if m.end() - m.start() >= MIN_ENCODED for start, end in key_spans(text, *m.span())]
+    if KEY_FILE_HEAD in text:
+        found += [(m.start(), 3, end) for m in KEY_FILE.finditer(text) if (end := key_file_end(text, *m.span()))]
     if longest >= MIN_ENCODED:
-        found += [(start, 3, end) for m in BASE64.finditer(text) for start, end in key_spans(text, *m.span())]
         found += [(m.start(), 3, m.end()) for m in ANY_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
-    if "eyJ" in text:
+    if any(start in text for start in HEADER_STARTS):
         found += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_token_header(m[1]) and decode64(m[2])]
     return sorted(found)
 

@@ -67,6 +67,35 @@ def test_keys_after_other_long_lines():
     assert [start for start, kind, _ in find_secrets(text) if kind == 3] == [text.index(one), text.index(other)]
 
 
+def test_keys_of_short_lines():
+    for data in (RSA, EC, PKCS8, SSH):
+        for width in (16, 32, 40):
+            lines = encode(data, width).split("\n")
+            for end in ("\n", "\n    ", "\\n"):
+                text = end.join(["key: -----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", "words"])
+                (start, stop), = [(start, stop) for start, kind, stop in find_secrets(text) if kind == 3]
+                assert start == text.index(lines[0]) and stop >= text.index(lines[-1])
+
+
+def test_key_files_in_base64():
+    for data in (RSA, EC, PKCS8, SSH):
+        file = f"-----BEGIN PRIVATE KEY-----\n{encode(data)}\n-----END PRIVATE KEY-----\n".encode()
+        for width in (76, 100_000):
+            lines = encode(file, width)
+            text = f"data:\n  tls.key: {lines}\nkind\n"
+            (start, stop), = [(start, stop) for start, kind, stop in find_secrets(text) if kind == 3]
+            assert start == text.index(lines) and stop - start in range(len(lines) - 4, len(lines) + 1)
+    public = f"-----BEGIN CERTIFICATE-----\n{encode(draw.randbytes(500))}\n-----END CERTIFICATE-----\n".encode()
+    assert kinds(encode(public, 76)) == []
+
+
+def test_token_headers_with_white_space():
+    part = lambda data: base64.urlsafe_b64encode(data).decode().rstrip("=")
+    for space in (b" ", b"\n", b"\r\n", b"\t", b"\n  "):
+        header = b"{" + space + b'"alg": "HS256"}'
+        assert 4 in kinds(f"x {part(header)}.{part(b'{}')}.{part(draw.randbytes(32))}")
+
+
 def test_look_alikes_are_not_reported():
     assert kinds(encode(draw.randbytes(600))) == []
     assert kinds(base64.b64encode(b"\x30\x82\x02\x00" + draw.randbytes(100)).decode()) == []
