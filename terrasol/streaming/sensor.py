@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from terrasol.functions.columns import round_half_up
 from terrasol.operators.dims import broadcast_small
 from terrasol.operators.forecasts import upsert_table
-from terrasol.operators.sensors import READINGS_PER_HOUR, ROLLUP_COLUMNS
+from terrasol.operators.sensors import READINGS_PER_HOUR, ROLLUP_COLUMNS, hourly_rollup, valid_local_readings
 from terrasol.sources.sensors import RAW_COLUMNS, decode_sensor_frames
 
 
@@ -73,7 +73,6 @@ def close_open_hours(spark: SparkSession, out: str, zones: DataFrame) -> DataFra
     Hours already emitted are left as emitted (late readings that arrived after their
     hour closed stay only in the raw table).
     """
-    from terrasol.operators.sensors import hourly_rollup, valid_local_readings
     from terrasol.functions.modbus import clean_hex
 
     emitted = spark.read.parquet(f"{out}/hourly")
@@ -82,21 +81,35 @@ def close_open_hours(spark: SparkSession, out: str, zones: DataFrame) -> DataFra
     return emitted.select(*ROLLUP_COLUMNS).unionByName(pending.select(*ROLLUP_COLUMNS))
 
 
-def run_hourly_upserts(spark: SparkSession, source: str, schema, zones: DataFrame, out: str, lateness: str = "3 days", files_per_batch: int = 1) -> None:
-    """Update mode: after each micro-batch the changed device-hours replace their rows in ``out/table``."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    hourly = _finish(_hourly_from_stream(stream, zones, lateness))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("hour_month", F.date_format("hour_timestamp", "yyyy-MM")).persist()
-        if not rows.isEmpty():
-            staging = f"{out}/staging/{batch_id}-{uuid.uuid4().hex}"
-            upsert_table(batch.sparkSession, rows, f"{out}/table", ["device_id", "hour_timestamp"], "hour_month", staging)
-        rows.unpersist()
+def add_readings(spark: SparkSession, frames: DataFrame, zones: DataFrame, out: str) -> None:
+    """Add replies to the readings kept in ``out/readings``, and replace the hours they fall in in ``out/table``.
 
+    Both tables are partitioned by the local month of the hour's end.  Hours are counted again from their kept readings, so a reading changes
+    its hour however late it is, and replies that come again, also in a repeated batch, count once.
+    """
+    columns = ["device_id", "ts", "_hex", "ghi_wm2", "hour_local"]
+    month = F.date_format(F.col("hour_local") + F.expr("INTERVAL 1 HOUR"), "yyyy-MM").alias("hour_month")
+    rows = valid_local_readings(decode_sensor_frames(frames), zones).select(*columns, month).persist()
+    months = [r["hour_month"] for r in rows.select("hour_month").distinct().collect()]
+    if months:
+        rows.write.mode("append").partitionBy("hour_month").parquet(f"{out}/readings")
+        hour = ["device_id", "hour_local"]
+        kept = spark.read.schema(rows.schema).parquet(f"{out}/readings").filter(F.col("hour_month").isin(months))
+        kept = kept.join(rows.select(*hour).distinct(), hour, "left_semi").dropDuplicates(["device_id", "ts", "_hex"])
+        hours = hourly_rollup(kept).withColumn("hour_month", F.date_format("hour_timestamp", "yyyy-MM")).persist()
+        upsert_table(spark, hours, f"{out}/table", ["device_id", "hour_timestamp"], "hour_month", f"{out}/staging/{uuid.uuid4().hex}")
+        hours.unpersist()
+    rows.unpersist()
+
+
+def run_hourly_upserts(spark: SparkSession, source: str, schema, zones: DataFrame, out: str, files_per_batch: int = 1) -> None:
+    """After each micro-batch the device-hours that it changed replace their rows in ``out/table``.
+
+    Rerunning resumes from the checkpoint.
+    """
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     q = (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        stream.writeStream.foreachBatch(lambda batch, _: add_readings(batch.sparkSession, batch, zones, out))
         .option("checkpointLocation", f"{out}/_chk")
         .trigger(availableNow=True)
         .start()
