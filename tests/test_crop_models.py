@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from terrasol.ml import crops
+from terrasol.ml import crops, fits
 
 SCHEMA = "row_id long, soil string, n double, p double, k double, soil_ph double, temp double, relative_humidity double, crops string"
 MEANS = {"barley": 10.0, "maize": 40.0, "rice": 70.0, "tea": 100.0}
@@ -47,3 +47,28 @@ def test_pairs_compare_rows_with_every_crop(samples):
     assert pairs.count() == 4
     shares = profiles.agg(F.sum("share")).first()[0]
     assert abs(shares - 1) < 1e-9
+
+
+def test_forest_in_parts_votes_as_one(spark, samples, tmp_path, monkeypatch):
+    train, test = samples.filter("row_id % 4 > 0"), samples.filter("row_id % 4 = 0 and crops is not null")
+    encoder = crops.fit_encoder(train)
+    parts = crops.fit_forest(encoder, train, str(tmp_path / "forest"), trees=13)
+    models = [crops.RandomForestClassificationModel.load(part) for part in parts]
+    assert [model.getNumTrees for model in models] == [10, 3]
+    monkeypatch.setattr(crops.RandomForestClassifier, "fit", None)
+    assert crops.fit_forest(encoder, train, str(tmp_path / "forest"), trees=13) == parts
+    whole = {r.row_id: r for r in crops.score_forest(parts, encoder, test).collect()}
+    monkeypatch.setattr(crops, "COUNTS_AT_ONCE", 1)
+    rows = crops.with_predicted(crops.score_forest(parts, encoder, test), crops.labels_of(encoder)).collect()
+    for row in rows:
+        assert row.probabilities == pytest.approx(whole[row.row_id].probabilities)
+        assert sum(row.probabilities) == pytest.approx(1)
+    assert len(rows) == len(whole) == test.count()
+    assert sum(row.predicted == row.crops for row in rows) >= 0.9 * len(rows)
+
+
+def test_partitions_follow_rows_and_cores(spark):
+    cores = fits.cores(spark)
+    assert fits.partitions_for(spark, 0) == 1
+    assert fits.partitions_for(spark, 7_000_000, 10_000) == max(cores, 7)
+    assert fits.partitions_for(spark, 10**9) == max(cores, 1000)
