@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,23 @@ def test_boosting_keeps_the_rounds_up_to_the_best(spark, rows, tmp_path):
     assert len(gm.importances(fitted)) == 2
 
 
+def test_forest_fitted_in_groups_is_one_forest(spark, rows, tmp_path):
+    forest = gm.fit_model("forest", rows, ["x", "y"], "ghi", numTrees=30, maxDepth=6)
+    assert forest.stages[-1].getNumTrees == len(forest.stages[-1].trees) == 30
+    assert len({tree.toDebugString.split("\n", 1)[1] for tree in forest.stages[-1].trees}) == 30
+    assert gm.metrics_row(gm.predict(forest, rows), "ghi")["r2"] > 0.8
+    gm.save_model(str(tmp_path), "forest", forest, ["x", "y"])
+    loaded = gm.load_model(spark, f"{tmp_path}/models/forest")[0]
+    assert gm.metrics_row(gm.predict(loaded, rows), "ghi") == gm.metrics_row(gm.predict(forest, rows), "ghi")
+
+
+def test_boosted_models_are_fitted_side_by_side(spark):
+    # Neither job ends unless both have started.
+    both = threading.Barrier(2, timeout=30)
+    jobs = [("boosted", lambda: both.wait() >= 0), ("forest", lambda: "first"), ("xgboost", lambda: both.wait() >= 0), ("svr", lambda: "second")]
+    assert gm.fit_all(spark, jobs) == [True, "first", True, "second"]
+
+
 def test_a_stack_goes_on_where_it_stopped(rows, tmp_path, monkeypatch):
     sizes = {"boosted": {"maxIter": 3}, "forest": {"numTrees": 3}, "extra": {"numTrees": 3}}
     fits, fit = [], gm.fit_model
