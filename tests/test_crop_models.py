@@ -67,6 +67,18 @@ def test_forest_in_parts_votes_as_one(spark, samples, tmp_path, monkeypatch):
     assert sum(row.predicted == row.crops for row in rows) >= 0.9 * len(rows)
 
 
+def test_forest_grows_below_fitted_tops(samples, tmp_path, monkeypatch):
+    monkeypatch.setattr(crops, "ROWS_PER_SUBTREE", 60)
+    train, test = samples.filter("row_id % 4 > 0"), samples.filter("row_id % 4 = 0 and crops is not null")
+    encoder = crops.fit_encoder(train)
+    parts = crops.fit_forest(encoder, train, str(tmp_path / "forest"), trees=12)
+    tops = crops.RandomForestClassificationModel.load(parts[0])
+    assert max(tree.depth for tree in tops.trees) == 2
+    rows = crops.with_predicted(crops.score_forest(parts, encoder, test), crops.labels_of(encoder)).collect()
+    assert sum(row.predicted == row.crops for row in rows) >= 0.9 * len(rows) > 0
+    assert all(sum(row.probabilities) == pytest.approx(1) for row in rows)
+
+
 def test_partitions_follow_rows_and_cores(spark):
     cores = fits.cores(spark)
     assert fits.partitions_for(spark, 0) == 1
