@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -78,6 +79,26 @@ def test_long_texts_are_looked_up_in_parts(path, library, monkeypatch):
     assert encoder.encode(texts).to_pylist() == [library_ids(library, text) for text in texts]
 
 
+def test_parts_between_spaces_are_counted_in_bounded_pieces(monkeypatch):
+    texts = ["a b  a", None, "", "é" * 16 + " " + "é" * 17, "b\na b"]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array([text], pa.string())}) for text in texts]
+    for size, pieces in ((1 << 20, 1), (1, 5)):
+        monkeypatch.setattr(lexicon, "COUNTED_BYTES", size)
+        found = list(lexicon.count_parts(iter(batches)))
+        assert len(found) == pieces
+        counts = pa.Table.from_batches(found).group_by("part").aggregate([("n", "sum")]).to_pylist()
+        assert {row["part"]: row["n_sum"] for row in counts} == {"a": 2, "b": 2, "é" * 16: 1, "b\na": 1}
+
+
+def test_lists_of_ids_are_decoded_together(path, library):
+    encoder = lexicon.Encoder(lexicon.read_tokenizer(path), lexicon.compile_words({}))
+    texts = ["one two", None, "", "漢 <|endoftext|>"]
+    ids = pa.array([text if text is None else library_ids(library, text) for text in texts], pa.list_(pa.int32()))
+    assert encoder.decode(ids) == [(text or "").encode() for text in texts]
+    assert encoder.decode(ids[2:]) == [b"", texts[3].encode()]
+    assert encoder.decode(ids[:0]) == []
+
+
 def test_empty_table(spark, path, odd_documents):
     coded = lexicon.decode_ids(lexicon.encode_texts(odd_documents.limit(0), path), path)
     assert coded.count() == 0
