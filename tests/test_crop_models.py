@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +85,16 @@ def test_partitions_follow_rows_and_cores(spark):
     assert fits.partitions_for(spark, 0) == 1
     assert fits.partitions_for(spark, 7_000_000, 10_000) == max(cores, 7)
     assert fits.partitions_for(spark, 10**9) == max(cores, 1000)
+
+
+def test_time_of_probabilities_follows_number_of_crops(spark):
+    n = 5_000
+    labels = [f"crop{at:04d}" for at in range(n)]
+    votes = spark.range(100).select("id", F.transform(F.sequence(F.lit(1), F.lit(n)), lambda at: (at % 50).cast("double")).alias("votes"))
+    started = time.monotonic()
+    rows = crops.top_k(votes.select("id", crops.shares(F.col("votes")).alias("probabilities")), labels, 2).collect()
+    assert time.monotonic() - started < 20
+    assert len(rows) == 100
+    for row in rows:
+        assert abs(sum(row.probabilities) - 1) < 1e-9
+        assert [(top.crop, round(top.p * n * 24.5)) for top in row.top] == [("crop0048", 49), ("crop0098", 49)]
