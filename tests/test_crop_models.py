@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrasol.ml import crops, fits
+from terrasol.plans import agronomy
+from terrasol.plans.common import open_tables
 
 SCHEMA = "row_id long, soil string, n double, p double, k double, soil_ph double, temp double, relative_humidity double, crops string"
 MEANS = {"barley": 10.0, "maize": 40.0, "rice": 70.0, "tea": 100.0}
@@ -98,3 +100,16 @@ def test_time_of_probabilities_follows_number_of_crops(spark):
     for row in rows:
         assert abs(sum(row.probabilities) - 1) < 1e-9
         assert [(top.crop, round(top.p * n * 24.5)) for top in row.top] == [("crop0048", 49), ("crop0098", 49)]
+
+
+def test_requests_are_parsed_once(spark, tmp_path):
+    # Requests made up for the test.
+    whole = '{"soil": "Red", "N": 10, "P": 20, "K": 30, "ph": 6.5, "temperature": 25, "moisture": 40, "ec": 1}'
+    payloads = [("a", whole), ("b", whole.replace("6.5", "12")), ("c", "no JSON"), ("d", None), ("a", whole)]
+    spark.createDataFrame(payloads, "request_id string, payload string").write.parquet(str(tmp_path / "soil_requests.parquet"))
+    checked = agronomy.checked_requests(spark, open_tables(spark, str(tmp_path)))
+    valid = agronomy.valid_requests(checked)
+    assert "parse_json" not in valid._jdf.queryExecution().optimizedPlan().toString()
+    assert [(row.request_id, row.soil, row.soil_ph) for row in valid.collect()] == [("a", "Red", 6.5)] * 2
+    errors = {row.request_id: (row.error_code, row.error_field) for row in checked.filter("not is_valid").collect()}
+    assert errors == {"b": ("above", "ph"), "c": ("bad_json", None), "d": ("bad_json", None)}
